@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cohorts
+from basketlens.operators import cohorts, frequency, profiling, trends
 from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, rejected_export_rows
 from basketlens.sources.tables import read_table
 
@@ -67,3 +67,75 @@ def acquisition_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.repeat_rate_by_cohort(orders_from(spark, folder))
+
+
+def purchase_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.purchase_frequency(orders_from(spark, folder))
+
+
+def purchase_frequency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.purchase_frequency_stats(orders_from(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.top_customers(orders_from(spark, folder), 10)
+
+
+def purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.purchase_intervals(orders_from(spark, folder))
+
+
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.customer_profile(orders_from(spark, folder))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.repeat_purchase_rate(orders_from(spark, folder))
+
+
+def time_between_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.time_between_purchases(orders_from(spark, folder))
+
+
+def frequency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.frequency_histogram(orders_from(spark, folder))
+
+
+def interval_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.interval_histogram(orders_from(spark, folder), 10.0)
+
+
+def interval_spend_points(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.interval_spend_points(orders_from(spark, folder))
+
+
+def monthly_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_net_revenue(orders_from(spark, folder))
+
+
+def monthly_net_revenue_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_net_revenue_zero_fill(orders_from(spark, folder))
+
+
+def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_trend(orders_from(spark, folder))
+
+
+def monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_metrics(orders_from(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_columns(orders_from(spark, folder))
+
+
+def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_columns(orders_from(spark, folder), approx=True)
+
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_monthly_active_customers(orders_from(spark, folder))
+
+
+def approx_basket_quartiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_basket_quartiles_by_month(orders_from(spark, folder))
