@@ -16,3 +16,15 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    # Functions of this package that run inside Python workers (pandas UDFs,
+    # grouped maps) are shipped by value, so executors need not have the
+    # package installed or on their path.
+    from pyspark import cloudpickle
+    import sys
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cohorts, frequency, profiling, trends
+from basketlens.operators import cohorts, discounts, frequency, inference, profiling, trends
+from basketlens.sources.accounts import account_cities
 from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, rejected_export_rows
 from basketlens.sources.tables import read_table
 
@@ -139,3 +140,62 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
 
 def approx_basket_quartiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_basket_quartiles_by_month(orders_from(spark, folder))
+
+
+def _cities(spark: SparkSession, folder: str) -> DataFrame:
+    return account_cities(read_table(spark, folder, "customer_accounts"))
+
+
+def cohort_lifetime_revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_lifetime_revenue_by_city(orders_from(spark, folder), _cities(spark, folder))
+
+
+def first_discount_arms(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.first_discount_arms(orders_from(spark, folder))
+
+
+def discount_arm_means(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.discount_arm_means(orders_from(spark, folder))
+
+
+def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    arms = discounts.customer_arms(orders_from(spark, folder))
+    return inference.welch_t_test(arms, "arm", "total_basket", discounts.ARM_TREATED, discounts.ARM_CONTROL,
+                                  weight="total_orders")
+
+
+def welch_t_test_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    arms = discounts.customer_arms(orders_from(spark, folder)).join(_cities(spark, folder), "user_id", "left")
+    return inference.welch_t_test(arms, "arm", "total_basket", discounts.ARM_TREATED, discounts.ARM_CONTROL,
+                                  weight="total_orders", by=["city"])
+
+
+def order_features(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.order_features(orders_from(spark, folder))
+
+
+def first_day_discount_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.first_day_discount_bands(orders_from(spark, folder))
+
+
+def discount_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.discount_band_summary(discounts.first_day_discount_bands(orders_from(spark, folder)))
+
+
+def one_way_anova(spark: SparkSession, folder: str) -> DataFrame:
+    bands = discounts.first_day_discount_bands(orders_from(spark, folder))
+    return inference.one_way_anova(bands, "discount_group", "total_basket_per_user")
+
+
+def tukey_hsd(spark: SparkSession, folder: str) -> DataFrame:
+    bands = discounts.first_day_discount_bands(orders_from(spark, folder))
+    return inference.tukey_hsd(bands, "discount_group", "total_basket_per_user")
+
+
+def tukey_hsd_orders(spark: SparkSession, folder: str) -> DataFrame:
+    bands = discounts.first_day_discount_bands(orders_from(spark, folder))
+    return inference.tukey_hsd(bands, "discount_group", "total_orders_per_user")
+
+
+def discount_usage_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.discount_usage_by_type(orders_from(spark, folder), read_table(spark, folder, "discount_types"))
