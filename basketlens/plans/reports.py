@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cohorts, discounts, frequency, inference, profiling, trends
+from basketlens.operators import cohorts, discounts, frequency, inference, profiling, segments, trends
 from basketlens.sources.accounts import account_cities
 from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, rejected_export_rows
 from basketlens.sources.tables import read_table
@@ -199,3 +199,38 @@ def tukey_hsd_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_usage_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return discounts.discount_usage_by_type(orders_from(spark, folder), read_table(spark, folder, "discount_types"))
+
+
+def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_customers(orders_from(spark, folder))
+
+
+def segment_customers_standardized(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_customers(orders_from(spark, folder), standardize=True)
+
+
+def segment_count_selection(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_count_selection(orders_from(spark, folder))
+
+
+def segment_centers(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_centers(segments.segment_customers(orders_from(spark, folder)))
+
+
+def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_sizes(segments.segment_customers(orders_from(spark, folder)))
+
+
+def segment_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    orders = orders_from(spark, folder)
+    return segments.segment_behavior(orders, segments.segment_customers(orders))
+
+
+def segment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    orders = orders_from(spark, folder)
+    return segments.segment_trend(segments.segment_behavior(orders, segments.segment_customers(orders)))
+
+
+def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    orders = orders_from(spark, folder)
+    return segments.segment_revenue(orders, segments.segment_customers(orders))
