@@ -1,0 +1,300 @@
+"""Seasonal ARIMA selection, fitting and forecasting for one short series.
+
+A small NumPy routine run once per series inside a grouped map; Spark
+supplies the parallelism (one group per series key, each bounded by the
+number of periods).
+
+* Differencing: seasonal ``D`` (0 or 1) from the strength of a classical
+  seasonal decomposition (at least 0.64, and three full seasons); ``d`` (up
+  to 2) from repeated KPSS level-stationarity tests at 5%.
+* Models: stepwise search on AICc over ``p, q <= 5`` and ``P, Q <= 2``, with a
+  constant allowed when ``d + D <= 1`` (Hyndman and Khandakar 2008).
+* Estimation: conditional sum of squares by Levenberg-Marquardt on the
+  differenced series, conditioned on a zero pre-sample so that every
+  candidate model is scored on the same observations.
+* Forecasts: recursive point forecasts; interval variance from the psi
+  weights of the full (differenced) model.
+
+Short or constant series fall back to a mean model, flagged in ``status``.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+Z80, Z95 = 1.2815515655446004, 1.959963984540054
+
+
+def _difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    x = y.astype(float)
+    for _ in range(D):
+        x = x[m:] - x[:-m]
+    for _ in range(d):
+        x = np.diff(x)
+    return x
+
+
+def kpss_level_stat(x: np.ndarray) -> float:
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(3.0 * math.sqrt(n) / 13.0)
+    lr = float(e @ e) / n
+    for lag in range(1, lags + 1):
+        w = 1.0 - lag / (lags + 1.0)
+        lr += 2.0 * w * float(e[lag:] @ e[:-lag]) / n
+    if lr <= 0:
+        return 0.0
+    return float(s @ s) / (n * n * lr)
+
+
+def choose_d(y: np.ndarray, max_d: int = 2, crit: float = 0.463) -> int:
+    x = y.astype(float)
+    for d in range(max_d + 1):
+        if len(x) < 5 or np.ptp(x) == 0 or kpss_level_stat(x) < crit:
+            return d
+        x = np.diff(x)
+    return max_d
+
+
+def seasonal_strength(y: np.ndarray, m: int) -> float:
+    n = len(y)
+    if n < 2 * m + 1:
+        return 0.0
+    kernel = np.r_[0.5, np.ones(m - 1), 0.5] / m if m % 2 == 0 else np.ones(m) / m
+    trend = np.convolve(y, kernel, mode="valid")
+    off = (len(y) - len(trend)) // 2
+    detr = y[off:off + len(trend)] - trend
+    idx = (np.arange(len(trend)) + off) % m
+    means = np.array([detr[idx == i].mean() if np.any(idx == i) else 0.0 for i in range(m)])
+    means -= means.mean()
+    season = means[idx]
+    rem = detr - season
+    denom = np.var(season + rem)
+    return 0.0 if denom <= 0 else max(0.0, 1.0 - np.var(rem) / denom)
+
+
+def _expand(phi, theta, sphi, stheta, m):
+    ar = np.r_[1.0, -np.asarray(phi, float)]
+    sar = np.zeros(m * len(sphi) + 1)
+    sar[0] = 1.0
+    for i, c in enumerate(sphi):
+        sar[(i + 1) * m] = -c
+    ma = np.r_[1.0, np.asarray(theta, float)]
+    sma = np.zeros(m * len(stheta) + 1)
+    sma[0] = 1.0
+    for i, c in enumerate(stheta):
+        sma[(i + 1) * m] = c
+    return np.convolve(ar, sar), np.convolve(ma, sma)
+
+
+def _split(params, order):
+    p, q, P, Q, const = order
+    i = 0
+    phi = params[i:i + p]; i += p
+    theta = params[i:i + q]; i += q
+    sphi = params[i:i + P]; i += P
+    stheta = params[i:i + Q]; i += Q
+    mu = params[i] if const else 0.0
+    return phi, theta, sphi, stheta, mu
+
+
+def _residuals(params, x, order, m):
+    phi, theta, sphi, stheta, mu = _split(params, order)
+    ar, ma = _expand(phi, theta, sphi, stheta, m)
+    z = x - mu
+    n, na, nm = len(z), len(ar) - 1, len(ma) - 1
+    e = np.zeros(n)
+    for t in range(n):
+        v = z[t]
+        for j in range(1, min(na, t) + 1):
+            v += ar[j] * z[t - j]
+        for j in range(1, min(nm, t) + 1):
+            v -= ma[j] * e[t - j]
+        e[t] = v
+    return e
+
+
+def _fit_css(x, order, m, iters: int = 30):
+    with np.errstate(all="ignore"):
+        return _fit_css_inner(x, order, m, iters)
+
+
+def _fit_css_inner(x, order, m, iters):
+    k = sum(order[:4]) + (1 if order[4] else 0)
+    params = np.zeros(k)
+    if order[4]:
+        params[-1] = float(np.mean(x))
+    r = _residuals(params, x, order, m)
+    if len(r) <= k + 1:
+        return None
+    sse = float(r @ r)
+    lam = 1e-2
+    for _ in range(iters):
+        jac = np.empty((len(r), k))
+        for i in range(k):
+            step = 1e-6 * max(1.0, abs(params[i]))
+            p2 = params.copy(); p2[i] += step
+            jac[:, i] = (_residuals(p2, x, order, m) - r) / step
+        g = jac.T @ r
+        h = jac.T @ jac
+        improved = False
+        for _ in range(10):
+            try:
+                delta = np.linalg.solve(h + lam * np.diag(np.diag(h) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            cand = params + delta
+            rc = _residuals(cand, x, order, m)
+            sc = float(rc @ rc)
+            if np.isfinite(sc) and sc < sse:
+                params, r, improved = cand, rc, sse - sc > 1e-10 * max(sse, 1e-300)
+                sse = sc
+                lam = max(lam / 10, 1e-12)
+                break
+            lam *= 10
+        if not improved:
+            break
+    n = len(r)
+    sigma2 = sse / n
+    if not np.isfinite(sigma2) or sigma2 <= 0:
+        return None
+    npar = k + 1
+    if n - npar - 1 <= 0:
+        return None
+    aicc = n * (math.log(2 * math.pi * sigma2) + 1) + 2 * npar + 2 * npar * (npar + 1) / (n - npar - 1)
+    phi, theta, sphi, stheta, mu = _split(params, order)
+    ar, ma = _expand(phi, theta, sphi, stheta, m)
+    if len(ar) > 1 and np.any(np.abs(np.roots(ar[::-1])) <= 1.0 + 1e-6):
+        return None
+    if len(ma) > 1 and np.any(np.abs(np.roots(ma[::-1])) <= 1.0 + 1e-6):
+        return None
+    return params, sigma2, aicc
+
+
+def _neighbours(order, max_pq=5, max_PQ=2, seasonal=True):
+    p, q, P, Q, c = order
+    out = []
+    for dp, dq, dP, dQ in [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0),
+                           (1, 1, 0, 0), (-1, -1, 0, 0), (0, 0, 1, 0), (0, 0, -1, 0),
+                           (0, 0, 0, 1), (0, 0, 0, -1), (0, 0, 1, 1), (0, 0, -1, -1)]:
+        cand = (p + dp, q + dq, P + dP, Q + dQ, c)
+        if 0 <= cand[0] <= max_pq and 0 <= cand[1] <= max_pq and 0 <= cand[2] <= max_PQ and 0 <= cand[3] <= max_PQ:
+            if seasonal or (cand[2] == 0 and cand[3] == 0):
+                out.append(cand)
+    out.append((p, q, P, Q, not c))
+    return out
+
+
+def auto_arima(y: np.ndarray, m: int = 12) -> dict:
+    """Select and fit a seasonal ARIMA; returns a dict describing the model."""
+    y = np.asarray(y, float)
+    n = len(y)
+    if n < 4 or np.ptp(y) == 0:
+        return _mean_model(y, "mean: series too short or constant")
+    D = 1 if (n >= 3 * m and seasonal_strength(y, m) >= 0.64) else 0
+    yd = _difference(y, 0, D, m)
+    d = choose_d(yd)
+    x = _difference(y, d, D, m)
+    seasonal = len(x) >= 2 * m + 4
+    allow_const = d + D <= 1
+    starts = [(2, 2, 1, 1, allow_const), (0, 0, 0, 0, allow_const), (1, 0, 1, 0, allow_const), (0, 1, 0, 1, allow_const)]
+    if not seasonal:
+        starts = [(s[0], s[1], 0, 0, s[4]) for s in starts]
+    seen, best = {}, None
+
+    def consider(order):
+        nonlocal best
+        if order in seen or (order[4] and not allow_const):
+            return
+        fit = _fit_css(x, order, m)
+        seen[order] = fit
+        if fit is not None and (best is None or fit[2] < best[1][2] - 1e-9):
+            best = (order, fit)
+
+    for s in starts:
+        consider(s)
+    improved = True
+    while improved and best is not None and len(seen) < 94:
+        improved = False
+        current = best[0]
+        for cand in _neighbours(current, seasonal=seasonal):
+            before = best[0]
+            consider(cand)
+            if best[0] != before:
+                improved = True
+                break
+    if best is None:
+        return _mean_model(y, "mean: no ARIMA model could be fitted")
+    order, (params, sigma2, aicc) = best
+    return {"status": "arima", "p": order[0], "d": d, "q": order[1], "P": order[2], "D": D, "Q": order[3],
+            "constant": bool(order[4]), "params": params, "sigma2": sigma2, "aicc": aicc, "m": m, "y": y}
+
+
+def _mean_model(y, status):
+    mu = float(np.mean(y)) if len(y) else math.nan
+    s2 = float(np.var(y, ddof=1)) if len(y) > 1 else math.nan
+    return {"status": status, "p": 0, "d": 0, "q": 0, "P": 0, "D": 0, "Q": 0, "constant": True,
+            "params": np.array([mu]), "sigma2": s2, "aicc": math.nan, "m": 12, "y": np.asarray(y, float)}
+
+
+def coefficient_names(model: dict) -> list[str]:
+    names = [f"ar{i + 1}" for i in range(model["p"])] + [f"ma{i + 1}" for i in range(model["q"])]
+    names += [f"sar{i + 1}" for i in range(model["P"])] + [f"sma{i + 1}" for i in range(model["Q"])]
+    return names + (["mean"] if model["constant"] else [])
+
+
+def forecast(model: dict, h: int = 1):
+    """Point forecasts, in-sample fitted values and interval half-widths."""
+    y, m = model["y"], model["m"]
+    order = (model["p"], model["q"], model["P"], model["Q"], model["constant"])
+    if model["status"] != "arima":
+        mu, sd = model["params"][0], math.sqrt(model["sigma2"]) if np.isfinite(model["sigma2"]) else math.nan
+        return np.full(h, mu), np.full(len(y), mu), np.full(h, sd)
+    phi, theta, sphi, stheta, mu = _split(model["params"], order)
+    ar, ma = _expand(phi, theta, sphi, stheta, m)
+    diff = np.array([1.0])
+    for _ in range(model["d"]):
+        diff = np.convolve(diff, [1.0, -1.0])
+    for _ in range(model["D"]):
+        s = np.zeros(m + 1); s[0], s[m] = 1.0, -1.0
+        diff = np.convolve(diff, s)
+    full_ar = np.convolve(ar, diff)
+    x = _difference(y, model["d"], model["D"], m)
+    mean_x = mu
+    # residuals over the differenced series; pre-sample residuals are zero
+    e_x = np.zeros(len(x))
+    r = _residuals(model["params"], x, order, m)
+    e_x[len(x) - len(r):] = r
+    n = len(y)
+    e = np.zeros(n + h)
+    e[n - len(x):n] = e_x
+    # intercept of the undifferenced recursion
+    c = mean_x * ar.sum()
+    ext = np.r_[y, np.zeros(h)]
+    fitted = np.full(n, np.nan)
+    lag = len(full_ar) - 1
+    for t in range(n + h):
+        if t < lag:
+            continue
+        v = c
+        for j in range(1, len(full_ar)):
+            v -= full_ar[j] * ext[t - j]
+        for j in range(1, len(ma)):
+            v += ma[j] * e[t - j]
+        if t < n:
+            fitted[t] = v
+        else:
+            ext[t] = v
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        v = ma[j] if j < len(ma) else 0.0
+        for i in range(1, min(j, len(full_ar) - 1) + 1):
+            v -= full_ar[i] * psi[j - i]
+        psi[j] = v
+    sd = np.sqrt(model["sigma2"] * np.cumsum(psi ** 2))
+    return ext[n:], fitted, sd

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cohorts, discounts, frequency, inference, profiling, segments, trends
+from basketlens.operators import (
+    cohorts, discounts, forecasting, frequency, inference, profiling, segments, trends,
+)
 from basketlens.sources.accounts import account_cities
 from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, rejected_export_rows
 from basketlens.sources.tables import read_table
@@ -234,3 +236,32 @@ def segment_trend(spark: SparkSession, folder: str) -> DataFrame:
 def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     orders = orders_from(spark, folder)
     return segments.segment_revenue(orders, segments.segment_customers(orders))
+
+
+def activity_series(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.activity_series(orders_from(spark, folder))
+
+
+def monthly_revenue_series_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.monthly_revenue_series_by_city(orders_from(spark, folder), _cities(spark, folder))
+
+
+def fit_arima_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.fit_arima_by_key(monthly_revenue_series_by_city(spark, folder))
+
+
+def forecast_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.forecast_by_key(monthly_revenue_series_by_city(spark, folder), h=1)
+
+
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    series = monthly_revenue_series_by_city(spark, folder)
+    return forecasting.forecast_accuracy(forecasting.mean_model_fitted(series))
+
+
+def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.forecast_timeline(monthly_revenue_series_by_city(spark, folder), h=1)
+
+
+def next_month_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.forecast_by_key(activity_series(spark, folder), h=1)

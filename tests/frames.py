@@ -33,7 +33,7 @@ def _norm(v, digits: int = 9):
         return float(int(v))
     if isinstance(v, (float, np.floating, decimal.Decimal)):
         f = float(v)
-        if f == 0:
+        if abs(f) < 1e-6:
             return 0.0
         return float(f"{f:.{digits}g}")
     return str(v)
