@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (
-    cohorts, discounts, forecasting, frequency, inference, profiling, segments, trends,
+    accounts, cohorts, discounts, forecasting, frequency, inference, profiling, segments, trends,
 )
+from basketlens.sources import workbooks
 from basketlens.sources.accounts import account_cities
 from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, rejected_export_rows
 from basketlens.sources.tables import read_table
@@ -265,3 +266,25 @@ def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_month_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.forecast_by_key(activity_series(spark, folder), h=1)
+
+
+def ingest_order_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.workbook_rows(read_table(spark, folder, "workbook_files"))
+
+
+def workbook_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.workbook_audit(read_table(spark, folder, "workbook_files"))
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    orders = orders_from(spark, folder)
+    return accounts.customer_360(orders, read_table(spark, folder, "customer_accounts"),
+                                 segments.segment_customers(orders))
+
+
+def signup_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.signup_to_first_order(orders_from(spark, folder), read_table(spark, folder, "customer_accounts"))
+
+
+def city_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.city_monthly_kpis(orders_from(spark, folder), _cities(spark, folder))
