@@ -40,7 +40,7 @@ def kpss_level_stat(x: np.ndarray) -> float:
     n = len(x)
     e = x - x.mean()
     s = np.cumsum(e)
-    lags = int(3.0 * math.sqrt(n) / 13.0)
+    lags = int(4.0 * (n / 100.0) ** 0.25)
     lr = float(e @ e) / n
     for lag in range(1, lags + 1):
         w = 1.0 - lag / (lags + 1.0)

@@ -19,9 +19,16 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.amounts import MONEY_TOTAL, NULLS_PROPAGATE, net_amount
 
-BY_CUSTOMER = Window.partitionBy("user_id")
-BY_DAY = BY_CUSTOMER.orderBy("created_at")
-UP_TO_DAY = BY_DAY.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def by_customer():
+    return Window.partitionBy("user_id")
+
+
+def by_day():
+    return by_customer().orderBy("created_at")
+
+
+def up_to_day():
+    return by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def customer_days(orders: DataFrame, nulls: str = NULLS_PROPAGATE) -> DataFrame:
@@ -50,16 +57,16 @@ def with_history(days: DataFrame) -> DataFrame:
     day, null from the first null net on), ``lifetime_basket`` (sum of basket,
     null if any is null) and ``total_orders``.
     """
-    cum_null = F.sum("null_net").over(UP_TO_DAY)
+    cum_null = F.sum("null_net").over(up_to_day())
     return days.select(
         "*",
-        F.min("created_at").over(BY_CUSTOMER).alias("first_day"),
-        F.lag("created_at").over(BY_DAY).alias("prev_day"),
-        F.lead("created_at").over(BY_DAY).alias("next_day"),
-        F.when(cum_null == 0, F.sum("net").over(UP_TO_DAY)).cast(MONEY_TOTAL).alias("cumulative_rev"),
-        F.when(F.sum("null_basket").over(BY_CUSTOMER) == 0,
-               F.sum("basket").over(BY_CUSTOMER)).cast(MONEY_TOTAL).alias("lifetime_basket"),
-        F.sum("orders").over(BY_CUSTOMER).alias("total_orders"),
+        F.min("created_at").over(by_customer()).alias("first_day"),
+        F.lag("created_at").over(by_day()).alias("prev_day"),
+        F.lead("created_at").over(by_day()).alias("next_day"),
+        F.when(cum_null == 0, F.sum("net").over(up_to_day())).cast(MONEY_TOTAL).alias("cumulative_rev"),
+        F.when(F.sum("null_basket").over(by_customer()) == 0,
+               F.sum("basket").over(by_customer())).cast(MONEY_TOTAL).alias("lifetime_basket"),
+        F.sum("orders").over(by_customer()).alias("total_orders"),
     )
 
 

@@ -203,8 +203,12 @@ def _decode(batches):
         for path, mtime, content in zip(pdf["path"], pdf["modification_time"], pdf["content"]):
             out.extend(_records(path, mtime, bytes(content) if content is not None else b""))
         frame = pd.DataFrame(out, columns=RECORD_SCHEMA.fieldNames())
-        for c in ("rows", "bad_dates", "date_system", "sheet_row", "order_id", "user_id", "discount_type"):
-            frame[c] = frame[c].astype("Int64")
+        ints = ("rows", "bad_dates", "date_system", "sheet_row", "order_id", "user_id", "discount_type")
+        for c in frame.columns:
+            if c in ints:
+                frame[c] = frame[c].astype("Int64")
+            elif c != "modification_time":
+                frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
         yield frame
 
 
