@@ -203,7 +203,7 @@ COHORT_LIFETIME_REVENUE_SQL = CUMULATIVE_REVENUE_SQL.replace(
 SELECT CAST(c.initial_join AS DATE) AS initial_join,
        CAST(date_trunc('month', p.created_at) AS DATE) AS month_year,
        CAST(date_diff('month', c.initial_join, date_trunc('month', p.created_at)) AS INTEGER) AS month_diff,
-       avg(CAST(p.cumulative_rev AS DOUBLE)) AS lifetime_revenue
+       CAST(avg(p.cumulative_rev) AS DOUBLE) AS lifetime_revenue
 FROM per_order p JOIN cohort c ON p.user_id IS NOT DISTINCT FROM c.user_id
 GROUP BY 1, 2, 3
 """

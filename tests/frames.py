@@ -54,16 +54,33 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def diff_results(spark_df, con, sql: str, digits: int = 9) -> str | None:
-    """None when equal; otherwise a short description of the first difference."""
+def _close(x, y, rel: float, absolute: float) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel, absolute) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=absolute)
+    return x == y
+
+
+def diff_results(spark_df, con, sql: str, rel: float = 1e-7, absolute: float = 1e-6) -> str | None:
+    """None when equal; otherwise a short description of the first difference.
+
+    Rows are matched after sorting on values rounded to 6 significant digits,
+    then compared with a relative tolerance (floating sums differ in the last
+    digits between engines).
+    """
     sc, sr = spark_rows(spark_df)
     dc, dr = duck_rows(con, sql)
     if sc != dc:
         return f"columns differ: {sc} vs {dc}"
-    a, b = canonical_rows(sr, digits), canonical_rows(dr, digits)
+    def paired(rows):
+        out = [(tuple(_norm(v, 6) for v in r), tuple(_norm(v, 15) for v in r)) for r in rows]
+        return sorted(out, key=lambda p: tuple((x is None, repr(x)) for x in p[0]))
+
+    a, b = paired(sr), paired(dr)
     if len(a) != len(b):
         return f"row counts differ: {len(a)} vs {len(b)}"
-    for x, y in zip(a, b):
-        if x != y:
+    for (_, x), (_, y) in zip(a, b):
+        if not _close(x, y, rel, absolute):
             return f"first differing row: {x} vs {y}"
     return None
