@@ -205,3 +205,9 @@ SELECT o.discount_type, d.label, count(*) AS orders,
 FROM orders o LEFT JOIN discount_types d ON o.discount_type = d.discount_type
 GROUP BY o.discount_type, d.label
 """
+
+DISCOUNT_ARM_MEANS_BY_CUSTOMER_SQL = _FIRSTS_SQL + """
+SELECT arm, count(*) AS n,
+       CASE WHEN count(*) FILTER (WHERE total_basket IS NULL) = 0 THEN avg(CAST(total_basket AS DOUBLE)) END AS mean_total_basket
+FROM arms WHERE arm IS NOT NULL GROUP BY arm
+"""

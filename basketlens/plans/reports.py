@@ -288,3 +288,11 @@ def signup_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.city_monthly_kpis(orders_from(spark, folder), _cities(spark, folder))
+
+
+def discount_arm_means_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.discount_arm_means(orders_from(spark, folder), weight="customer")
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_active_customers(orders_from(spark, folder))

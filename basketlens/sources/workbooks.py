@@ -10,7 +10,6 @@ are matched by name (case and surrounding space ignored, any order).
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import io
 import re
 import zipfile
@@ -18,6 +17,7 @@ import xml.etree.ElementTree as ET
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -240,8 +240,11 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, table_path: str, rej
 
     Files already in the ingest log (same path and modification time) are
     skipped. Files that gave no rows go to ``rejected_path`` with a reason.
-    Each run writes into a folder named by a hash of its file set, so a
-    restarted run rewrites the same folder instead of appending twice.
+    Each run writes into a folder named by the size and an order-free hash of
+    its file set (computed in the cluster, no file list reaches the driver),
+    so a restarted run rewrites the same folder instead of appending twice.
+    Files are decoded once; the decoded records are persisted for the three
+    writes.
     Returns the run name, or None when nothing was new.
     """
     try:
@@ -251,14 +254,20 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, table_path: str, rej
         if "PATH_NOT_FOUND" not in str(err):
             raise
         pending = files
-    keys = sorted((r["path"], str(r["modification_time"])) for r in pending.select("path", "modification_time").collect())
-    if not keys:
+    stamp = pending.agg(F.count(F.lit(1)).alias("n"), F.sum(
+        F.xxhash64("path", F.col("modification_time").cast("string")).cast("decimal(38,0)")).alias("h")).first()
+    if not stamp["n"]:
         return None
-    run = hashlib.sha1("\n".join(f"{p}|{t}" for p, t in keys).encode()).hexdigest()[:16]
-    records = workbook_records(pending.where(F.col("path").isin([p for p, _ in keys])))
-    records.where(F.col("record") == "row").select(*ROW_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/run={run}")
-    files_out = records.where(F.col("record") == "file")
-    (files_out.where((F.col("status") != "ok") | (F.col("rows") == 0)).select("path", "modification_time", "status", "reason")
-     .write.mode("overwrite").parquet(f"{rejected_path}/run={run}"))
-    files_out.select("path", "modification_time").write.mode("overwrite").parquet(f"{log_path}/run={run}")
+    run = f"{stamp['n']:x}-{int(stamp['h']) % (1 << 64):016x}"
+    records = workbook_records(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records.where(F.col("record") == "row").select(*ROW_COLUMNS).write.mode("overwrite").parquet(
+            f"{table_path}/run={run}")
+        files_out = records.where(F.col("record") == "file")
+        (files_out.where((F.col("status") != "ok") | (F.col("rows") == 0))
+         .select("path", "modification_time", "status", "reason")
+         .write.mode("overwrite").parquet(f"{rejected_path}/run={run}"))
+        files_out.select("path", "modification_time").write.mode("overwrite").parquet(f"{log_path}/run={run}")
+    finally:
+        records.unpersist()
     return run
