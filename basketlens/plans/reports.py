@@ -296,3 +296,15 @@ def discount_arm_means_by_customer(spark: SparkSession, folder: str) -> DataFram
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_active_customers(orders_from(spark, folder))
+
+
+def welch_t_test_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-order discount test with one observation per customer."""
+    arms = discounts.customer_arms(orders_from(spark, folder))
+    return inference.welch_t_test(arms, "arm", "total_basket", discounts.ARM_TREATED, discounts.ARM_CONTROL)
+
+
+def segment_behavior_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment behaviour per calendar month instead of per day."""
+    orders = orders_from(spark, folder)
+    return segments.segment_behavior(orders, segments.segment_customers(orders), grain="month")
