@@ -170,6 +170,27 @@ def repeat_rate_by_cohort(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each joining cohort ordering again a number of months later.
+
+    Columns: ``initial_join, month_diff, active_customers, cohort_customers,
+    retention``. A customer is active in a month with at least one order; the
+    cohort size is the number active at ``month_diff`` 0 (every customer is
+    active in their joining month). Orders are reduced to customer-months
+    first (partial aggregation spreads a hot customer over its months), the
+    joining month is a window over each customer's months, and the cohort size
+    is a window over the cohort-by-age table, which is bounded by the calendar.
+    """
+    months = orders.select("user_id", month_start("created_at").alias("month_year")).distinct()
+    joined = months.select("month_year", F.min("month_year").over(Window.partitionBy("user_id")).alias("initial_join"))
+    cells = joined.groupBy("initial_join", whole_months("initial_join", "month_year").alias("month_diff")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("month_diff") == 0, F.col("active_customers"))).over(Window.partitionBy("initial_join"))
+    return cells.select(
+        "initial_join", "month_diff", "active_customers", size.alias("cohort_customers"),
+        F.try_divide(F.col("active_customers").cast("double"), size.cast("double")).alias("retention"))
+
+
 # Reference SQL (DuckDB), written in the long form (aggregate, then join back)
 # so that it checks the window formulation independently. Each is appended to
 # the clean-orders common table expression.
@@ -208,6 +229,25 @@ FROM per_order p JOIN cohort c ON p.user_id IS NOT DISTINCT FROM c.user_id
 GROUP BY 1, 2, 3
 """
 
+COHORT_LIFETIME_REVENUE_BY_CUSTOMER_SQL = CUMULATIVE_REVENUE_SQL.split("SELECT o.order_id")[0].rstrip() + """
+, cohort AS (SELECT user_id, date_trunc('month', min(created_at)) AS initial_join FROM orders GROUP BY user_id)
+, last_day AS (SELECT user_id, date_trunc('month', created_at) AS m, max(created_at) AS d FROM daily GROUP BY 1, 2)
+SELECT CAST(c.initial_join AS DATE) AS initial_join, CAST(l.m AS DATE) AS month_year,
+       CAST(date_diff('month', c.initial_join, l.m) AS INTEGER) AS month_diff,
+       count(*) AS customers, CAST(avg(r.cumulative_rev) AS DOUBLE) AS lifetime_revenue
+FROM last_day l
+JOIN running r ON l.user_id IS NOT DISTINCT FROM r.user_id AND l.d = r.created_at
+JOIN cohort c ON l.user_id IS NOT DISTINCT FROM c.user_id
+GROUP BY 1, 2, 3
+"""
+
+ACQUISITION_TREND_SQL = """
+SELECT CAST(date_trunc('month', first_day) AS DATE) AS join_month,
+       strftime(date_trunc('month', first_day), '%b %Y') AS label, count(*) AS new_customers
+FROM (SELECT user_id, min(created_at) AS first_day FROM orders WHERE user_id IS NOT NULL GROUP BY user_id)
+GROUP BY 1, 2
+"""
+
 NEW_CUSTOMERS_BY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', first_day) AS DATE) AS join_month, count(*) AS new_customers
 FROM (SELECT user_id, min(created_at) AS first_day FROM orders WHERE user_id IS NOT NULL GROUP BY user_id)
@@ -238,3 +278,17 @@ FROM orders o JOIN f ON o.user_id IS NOT DISTINCT FROM f.user_id
 WHERE date_trunc('month', o.created_at) = f.lead_month
 GROUP BY 1, 2
 """
+
+COHORT_RETENTION_SQL = """
+, um AS (SELECT DISTINCT user_id, date_trunc('month', created_at) AS m FROM orders),
+c AS (SELECT user_id, min(m) AS initial_join FROM um GROUP BY user_id),
+s AS (SELECT initial_join, count(*) AS cohort_customers FROM c GROUP BY initial_join),
+cells AS (
+  SELECT c.initial_join, CAST(date_diff('month', c.initial_join, um.m) AS INTEGER) AS month_diff,
+         count(*) AS active_customers
+  FROM um JOIN c ON um.user_id IS NOT DISTINCT FROM c.user_id GROUP BY 1, 2
+)
+SELECT CAST(cells.initial_join AS DATE) AS initial_join, month_diff, active_customers, s.cohort_customers,
+       CAST(active_customers AS DOUBLE) / s.cohort_customers AS retention
+FROM cells JOIN s ON cells.initial_join = s.initial_join
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.amounts import sum_or_zero
+from basketlens.functions.amounts import net_amount, sum_or_null, sum_or_zero
 from basketlens.functions.bins import centred_bin
 from basketlens.functions.ranges import integer_steps
 from basketlens.operators.customer_days import customer_days, join_days_to_orders, with_history
@@ -40,6 +40,22 @@ def top_customers(orders: DataFrame, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "user_id", "occurrences")
 
 
+def top_customers_by_spend(orders: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the highest lifetime net spend (basket minus
+    discount): ``rank, user_id, net_revenue, orders``.
+
+    A customer with a missing amount has no known total and ranks after every
+    known total; ties go to the smaller ``user_id``, the null customer last.
+    Planned as a top-k over the per-customer aggregate.
+    """
+    per = orders.groupBy("user_id").agg(sum_or_null(net_amount()).alias("net_revenue"),
+                                        F.count(F.lit(1)).alias("orders"))
+    order = [F.desc_nulls_last("net_revenue"), F.asc_nulls_last("user_id")]
+    top = per.orderBy(*order).limit(n)
+    rank = F.row_number().over(Window.orderBy(*order))
+    return top.select(rank.cast("int").alias("rank"), "user_id", "net_revenue", "orders")
+
+
 def purchase_intervals(orders: DataFrame) -> DataFrame:
     """Every order with ``interval_days`` since the customer's previous order.
 
@@ -136,6 +152,16 @@ FROM (SELECT user_id, count(*) AS n FROM orders GROUP BY user_id)
 ORDER BY n DESC, user_id ASC NULLS LAST LIMIT 10
 """
 
+TOP_CUSTOMERS_BY_SPEND_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY net DESC NULLS LAST, user_id ASC NULLS LAST) AS INTEGER) AS rank,
+       user_id, net AS net_revenue, n AS orders
+FROM (SELECT user_id, count(*) AS n,
+             CASE WHEN count(*) FILTER (WHERE basket IS NULL OR discount_cost IS NULL) = 0
+                  THEN CAST(sum(basket - discount_cost) AS DECIMAL(38,2)) END AS net
+      FROM orders GROUP BY user_id)
+ORDER BY net DESC NULLS LAST, user_id ASC NULLS LAST LIMIT 10
+"""
+
 PURCHASE_INTERVALS_SQL = """
 SELECT order_id, user_id, created_at,
        CAST(date_diff('day', lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at, order_id),

@@ -308,3 +308,11 @@ def segment_behavior_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Segment behaviour per calendar month instead of per day."""
     orders = orders_from(spark, folder)
     return segments.segment_behavior(orders, segments.segment_customers(orders), grain="month")
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_retention(orders_from(spark, folder))
+
+
+def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.top_customers_by_spend(orders_from(spark, folder))

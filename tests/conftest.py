@@ -18,7 +18,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
