@@ -118,8 +118,9 @@ def discount_band_summary(bands: DataFrame) -> DataFrame:
 def discount_usage_by_type(orders: DataFrame, discount_types: DataFrame) -> DataFrame:
     """Per discount type (null included): ``label, orders, customers, discount_total, mean_basket``.
 
-    The lookup has one row per type code (a fixed, small table), so it is
-    broadcast. The null customer key counts as one customer.
+    The lookup joins the per-type aggregate, which has one row per type;
+    Spark broadcasts whichever side its measured size allows. The null
+    customer key counts as one customer.
     """
     per = orders.groupBy("discount_type").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -127,7 +128,7 @@ def discount_usage_by_type(orders: DataFrame, discount_types: DataFrame) -> Data
         .cast("bigint").alias("customers"),
         sum_or_zero("discount_cost").alias("discount_total"),
         F.avg(F.col("basket").cast("double")).alias("mean_basket"))
-    labels = F.broadcast(discount_types.select("discount_type", "label"))
+    labels = discount_types.select("discount_type", "label")
     return per.join(labels, "discount_type", "left").select(
         "discount_type", "label", "orders", "customers", "discount_total", "mean_basket")
 

@@ -3,7 +3,8 @@
 Three one-row aggregates (row checks, whole-row repeats, per-order checks)
 are unpivoted to ``check_name, n`` and unioned. The account and discount
 lookups are attached by joins: accounts grow with customers and are not
-broadcast; the discount lookup has one row per code and is.
+broadcast by hint; Spark broadcasts the discount lookup only when its
+measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def order_data_quality_report(export: DataFrame, discount_types: DataFrame, acco
                               cutoff: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """``check_name, n`` for each of the fourteen checks (0 when none fail)."""
     known = accounts.select("user_id", F.lit(True).alias("_known"))
-    types = F.broadcast(discount_types.select("discount_type", F.col("active").alias("_active")))
+    types = discount_types.select("discount_type", F.col("active").alias("_active"))
     rows = (export.join(known, "user_id", "left").join(types, "discount_type", "left"))
     d = parse_mdy_date("created_at")
     net = F.col("basket") - F.col("discount_cost")
