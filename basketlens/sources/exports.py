@@ -7,16 +7,18 @@ from the latest export; ties go to the larger ``source_file``, then the larger
 an order whose latest row has a bad or early date is dropped even if an older
 copy was fine.
 
-Scale: the only shuffle is one hash exchange on ``order_id`` with a partial
-aggregate before it. ``order_id`` is near-unique, so this exchange does not
-skew, however hot a customer is.
+Scale: the only shuffle is one hash exchange on ``order_id``; Spark plans
+the "first row per order" window as a partial group limit before the
+exchange and a final one after it. ``order_id`` is near-unique, so the
+exchange does not skew, however hot a customer is. Columns a query does not
+use are pruned through the window down to the Parquet scan.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import as_date, month_start, parse_mdy_date
@@ -29,16 +31,20 @@ REASON_BAD_DATE = "bad_date"
 REASON_BEFORE_CUTOFF = "before_cutoff"
 
 
+# Export columns that order the copies of an order, latest first.
+LATEST_FIRST = ("exported_at", "source_file", "sheet_row")
+
+
 def latest_export_rows(export: DataFrame) -> DataFrame:
     """One row per ``order_id``: the row of its latest export, all columns.
 
-    ``max`` of a struct led by the ordering key picks the latest row in one
-    grouped aggregate. Identical repeated rows tie completely and give the same
-    result, so the output depends neither on row order nor on repeats.
+    Rows that tie on ``exported_at, source_file, sheet_row`` are copies of
+    one sheet row, so whichever is kept, the output depends neither on row
+    order nor on repeats.
     """
-    payload = [c for c in export.columns if c not in ("order_id", "exported_at", "source_file", "sheet_row")]
-    latest = F.max(F.struct("exported_at", "source_file", "sheet_row", *payload)).alias("_latest")
-    return export.groupBy("order_id").agg(latest).select("order_id", "_latest.*").select(*export.columns)
+    latest = Window.partitionBy("order_id").orderBy(*[F.desc(c) for c in LATEST_FIRST])
+    return (export.withColumn("_latest", F.row_number().over(latest))
+            .where(F.col("_latest") == 1).drop("_latest"))
 
 
 def _after_cutoff(date_col, cutoff) -> F.Column:
