@@ -1,10 +1,10 @@
 """Data-quality checks over the raw order exports, as one validation report.
 
-Three one-row aggregates (row checks, whole-row repeats, per-order checks)
+One-row aggregates (row checks, lookup checks, whole-row repeats, per-order checks)
 are unpivoted to ``check_name, n`` and unioned. The account and discount
-lookups are attached by joins: accounts grow with customers and are not
-broadcast by hint; Spark broadcasts the discount lookup only when its
-measured size is under the broadcast threshold.
+lookups are checked per distinct key: export rows are counted per user and
+per discount code first, and only those counts meet the lookups, so the
+export itself is never joined.
 """
 
 from __future__ import annotations
@@ -30,29 +30,38 @@ def _long(one_row: DataFrame, names) -> DataFrame:
 def order_data_quality_report(export: DataFrame, discount_types: DataFrame, accounts: DataFrame,
                               cutoff: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """``check_name, n`` for each of the fourteen checks (0 when none fail)."""
-    known = accounts.select("user_id", F.lit(True).alias("_known"))
-    types = discount_types.select("discount_type", F.col("active").alias("_active"))
-    rows = (export.join(known, "user_id", "left").join(types, "discount_type", "left"))
     d = parse_mdy_date("created_at")
     net = F.col("basket") - F.col("discount_cost")
-    row_checks = rows.agg(
+    row_checks = export.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("user_id").isNotNull() & F.col("_known").isNull()).alias("unknown_user"),
         F.count_if(d.isNull()).alias("bad_date"),
         F.count_if(d <= F.lit(as_date(cutoff))).alias("before_cutoff"),
         F.count_if(F.col("basket").isNull()).alias("null_basket"),
         F.count_if(F.col("discount_cost").isNull()).alias("null_discount_cost"),
         F.count_if(net < 0).alias("negative_net"),
-        F.count_if(F.col("discount_type").isNull() & (F.col("discount_cost") > 0)).alias("cost_without_type"),
-        F.count_if(F.col("discount_type").isNotNull() & F.col("_active").isNull()).alias("unknown_discount_type"),
-        F.count_if(F.col("_active") == F.lit(False)).alias("inactive_discount_type"))
+        F.count_if(F.col("discount_type").isNull() & (F.col("discount_cost") > 0)).alias("cost_without_type"))
+    # Lookups are checked per distinct key: rows are first counted per user and
+    # per discount code (partial aggregation), so no export row is shuffled to
+    # meet its account, and a customer holding many rows costs one row here.
+    per_user = export.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    users = (per_user.join(accounts.select("user_id"), "user_id", "left_anti")
+             .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("unknown_user")))
+    per_type = (export.where(F.col("discount_type").isNotNull()).groupBy("discount_type")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    types = per_type.join(discount_types.select("discount_type", F.col("active").alias("_active")), "discount_type", "left")
+    type_checks = types.agg(
+        F.coalesce(F.sum(F.when(F.col("_active").isNull(), F.col("_n"))), F.lit(0)).alias("unknown_discount_type"),
+        F.coalesce(F.sum(F.when(F.col("_active") == F.lit(False), F.col("_n"))), F.lit(0)).alias("inactive_discount_type"))
     repeats = (export.groupBy(*export.columns).agg(F.count(F.lit(1)).alias("_c"))
                .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_rows")))
     per_order = (export.groupBy("order_id")
                  .agg(F.count_distinct(F.struct("basket", "discount_type", "discount_cost")).alias("_v"))
                  .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_v") > 1).alias("changed_orders")))
-    return (_long(row_checks, [c for c in CHECKS if c not in ("repeated_rows", "orders", "changed_orders")])
+    lookups = ("unknown_user", "unknown_discount_type", "inactive_discount_type")
+    return (_long(row_checks, [c for c in CHECKS if c not in ("repeated_rows", "orders", "changed_orders", *lookups)])
+            .unionByName(_long(users, ["unknown_user"]))
+            .unionByName(_long(type_checks, ["unknown_discount_type", "inactive_discount_type"]))
             .unionByName(_long(repeats, ["repeated_rows"]))
             .unionByName(_long(per_order, ["orders", "changed_orders"])))
 
