@@ -31,7 +31,7 @@ from basketlens.llm.shared import stored
 from basketlens.llm.words import SPACED_WORDS, buffers, chunks, word_hashes
 
 DEPTH = 5
-MIN_SHARE = 2.0**-17
+MIN_SHARE = 2.0**-16
 FREQUENT_SHARE = 2.0**-20
 END = 0xFF  # never part of UTF-8; stands between texts
 _PENDING = 1 << 22
@@ -111,8 +111,11 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _log_estimate(bits: np.ndarray) -> np.ndarray:
     """log of the Krichevsky-Trofimov probability of zeros and ones in bits[..., 0] and bits[..., 1]."""
-    zeros, ones = bits[..., 0], bits[..., 1]
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    out = np.empty(bits.shape[:2])
+    for i in range(0, len(bits), 1024):
+        zeros, ones = bits[i : i + 1024, :, 0], bits[i : i + 1024, :, 1]
+        out[i : i + 1024] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return out
 
 
 def _next_one(bits: np.ndarray) -> np.ndarray:
@@ -167,17 +170,18 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     order and their counts of next bytes. Every context's suffix is a level up.
     """
     parents = [np.searchsorted(levels[d - 1][0], key & ((1 << 8 * (d - 1)) - 1)) for d, (key, _) in enumerate(levels) if d]
-    bits = [_decisions(counts) for _, counts in levels]
-    own = [_log_estimate(b) for b in bits]
-    weighted, rest, share = own[-1], [np.zeros((0, 255, 2))] * len(levels), [np.full((1, 255), 0.5)] * len(levels)
-    rest[-1] = bits[-1]
-    for d in range(len(levels) - 2, -1, -1):
-        rest[d], split = bits[d].copy(), np.zeros_like(own[d])
-        np.subtract.at(rest[d], parents[d], bits[d + 1])
-        np.add.at(split, parents[d], weighted)
-        split += _log_estimate(rest[d])
-        share[d] = 1 / (1 + np.exp(np.clip(split - own[d], -700, 700)))
-        weighted = np.logaddexp(own[d], split) - np.log(2)
+    shares, others, deeper = [None] * len(levels), [None] * len(levels), None
+    for d in range(len(levels) - 1, -1, -1):  # what each context weighs against its longer ones, from the longest
+        bits = _decisions(levels[d][1])
+        own, rest, split = _log_estimate(bits), bits.copy(), np.zeros(bits.shape[:2])
+        if deeper:
+            np.subtract.at(rest, parents[d], deeper[0])
+            np.add.at(split, parents[d], deeper[1])
+        split += _log_estimate(rest)
+        shares[d] = (1 / (1 + np.exp(np.clip(split - own, -700, 700)))).astype(np.float32)
+        others[d] = _next_one(rest).astype(np.float32)
+        deeper = bits, np.logaddexp(own, split) - np.log(2)
+    deeper = None
     total = levels[0][1][0]
     known = np.flatnonzero(total)
     columns = np.full(256, len(known), dtype=np.int32)
@@ -191,9 +195,9 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
             mixed, left = mixed[parents[d - 1]], left[parents[d - 1]]
             oldest = columns[(key >> (8 * (d - 1))) & 255]
             children[base - len(levels[d - 1][0]) + parents[d - 1], oldest] = (base + np.arange(len(key))) * (len(known) + 1)
-        mixed = mixed + left * share[d] * _next_one(bits[d])
-        left = left * (1 - share[d])
-        one = np.clip(mixed + left * _next_one(rest[d]), 1e-12, 1 - 1e-12)
+        mixed = mixed + left * shares[d] * _next_one(_decisions(levels[d][1]))
+        left = left * (1 - shares[d])
+        one = np.clip(mixed + left * others[d], 1e-12, 1 - 1e-12)
         path = np.zeros((len(key), 1))
         for level in range(8):
             p = one[:, (1 << level) - 1 : (2 << level) - 1]
