@@ -34,7 +34,7 @@ DEPTH = 5
 MIN_SHARE = 2.0**-16
 FREQUENT_SHARE = 2.0**-20
 END = 0xFF  # never part of UTF-8; stands between texts
-_PENDING = 1 << 22
+_PENDING = 1 << 21
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import context_trees
+from basketlens.llm import benchmark_leaks, context_trees, language_net, near_copies, page_text, personal_data, repeated_lines, top_products, word_bpe
 from basketlens.llm.shared import read_table
 
 
@@ -17,3 +19,65 @@ def fold(folds: int) -> Column:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model of the folds other than 2 of 7."""
     return context_trees.score_texts(read_table(spark, folder, "documents"), fold(7) == 2)
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's tokens, and the digest of the text decoded from them."""
+    file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = word_bpe.encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text"), file)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = page_text.extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from the folds other than 2 of 4."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = language_net.predict_languages(documents, fold(4) != 2)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of each fixed pattern and all spans as kind:start:end."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    digest = F.sha2(listed(of(*personal_data.BASE_KINDS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    vectors = top_products.whole_numbers(read_table(spark, folder, "embeddings"))
+    return top_products.top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that an earlier line repeats."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.remove_repeated_lines(documents)
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, whole or slightly changed."""
+    return benchmark_leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The rows of df written to the session's checkpoint folder, with their lineage cut.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor reaches.
 
-    The folder comes from ``spark.checkpoint.dir``. Only a session that names
-    none (a local one, as in tests) gets a temporary folder of its own.
+    It comes from ``spark.checkpoint.dir``. Only a session that names none (a
+    local one, as in tests) gets a temporary folder of its own.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of df written to the shared folder, with their lineage cut."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """The rows of df written as a new Parquet table in the shared folder, and read again."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
