@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.shared import stored
+from basketlens.llm.shared import broadcast_if_small, stored
 from basketlens.llm.words import chunks, mixed, powers, shingles, word_hashes
 
 GRAM = 5
@@ -156,7 +156,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
         .join(signatures.toDF("other", "other_signature"), "other")
         .mapInArrow(_alike, "doc_id long, other long")
     )
-    asked = alike.select("doc_id").union(alike.select("other")).distinct()
+    asked = broadcast_if_small(stored(alike.select("doc_id").union(alike.select("other")).distinct()), 16)
     sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(_gram_sets, "doc_id long, grams array<long>").withColumn("grams", F.array_distinct("grams")))
     common = F.size(F.array_intersect("grams", "other_grams"))
     links = stored(

@@ -24,10 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.shared import stored
+from basketlens.llm.shared import broadcast_if_small, stored, stored_table
 from basketlens.llm.words import mixed, powers, word_hashes
 
 SHORT = 4
@@ -54,42 +54,51 @@ class Lines:
         return (self.sums[gap] - self.sums[start] + after) * self.backward[start]
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """at (doc_id and place), line, words and key (a hash of all words) of every line that can repeat."""
+def _at(doc_id: str = "doc_id", place: str = "place") -> Column:
+    """doc_id and place as one number, in their order, of which a hash aggregate can take the minimum."""
+    return (F.col(doc_id).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col(place)).cast("decimal(38,0)")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
-            lines, owner = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
-            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            found = Lines(lines)
-            sizes = np.diff(found.offsets)
-            keys = mixed(found.run(found.offsets[:-1], found.offsets[1:]) + sizes.astype(np.uint64))
-            rows = np.flatnonzero(sizes >= SHORT)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(owner[rows])), pa.array(place[rows]), lines.take(pa.array(rows)),
-                    pa.array(sizes[rows]), pa.array(keys[rows].view(np.int64)),
-                ],
-                ["doc_id", "place", "line", "words", "key"],
-            )
-
-    out = documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, place long, line string, words long, key long")
-    return out.select(F.struct("doc_id", "place").alias("at"), "line", "words", "key")
-
-
-def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each line's first and last half, as a line of its length and of one word less cuts them."""
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All lines, the text of each, and where each text's lines begin."""
+    parts = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    return parts.flatten(), pc.list_parent_indices(parts).to_numpy(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, number of words, key (a hash of all words) and halves of every line that can repeat.
+
+    The halves are hashes of a line's first and last half, as a line of its
+    length and one of a word less are cut.
+    """
     for batch in batches:
-        found = Lines(batch.column("line"))
+        lines, owner, begins = _split(batch.column("text"))
+        found = Lines(lines)
         start, stop = found.offsets[:-1], found.offsets[1:]
-        keys = []
+        sizes = stop - start
+        rows = np.flatnonzero(sizes >= SHORT)
+        start, stop, words = start[rows], stop[rows], sizes[rows]
+        halves = []
         for shorter in (0, 1):
-            size = stop - start - shorter
+            size = words - shorter
             first = size // 2
-            keys.append(mixed(found.run(start, start + first) + size.astype(np.uint64)))
-            keys.append(mixed(found.run(stop - (size - first), stop) + ~size.astype(np.uint64)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.tile(batch.column("key").to_numpy(), 4)), pa.array(np.concatenate(keys).view(np.int64))], ["key", "half"])
+            halves.append(mixed(found.run(start, start + first) + size.astype(np.uint64)))
+            halves.append(mixed(found.run(stop - (size - first), stop) + ~size.astype(np.uint64)))
+        keys = mixed(found.run(start, stop) + words.astype(np.uint64))
+        columns = [pa.array(np.arange(len(owner))[rows] - begins[owner[rows]]), pa.array(words), *(pa.array(h.view(np.int64)) for h in (keys, *halves))]
+        names = ["doc_id", "place", "words", "key", "half0", "half1", "half2", "half3"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner[rows])), *columns], names)
+
+
+def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines at the given places of each text."""
+    for batch in batches:
+        lines, _, begins = _split(batch.column("text"))
+        wanted = batch.column("places")
+        owner, place = pc.list_parent_indices(wanted).to_numpy(), wanted.flatten().to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(owner)), pa.array(place), lines.take(pa.array(begins[owner] + place))], ["doc_id", "place", "line"]
+        )
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,15 +121,13 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.concatenate((row, row, np.arange(len(sizes))))
             whole_line = np.arange(len(rows)) >= 2 * len(row)
             one_less = (np.arange(len(rows)) >= len(row)) & ~whole_line
-            keys = part.column("key").to_numpy()[rows]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(np.concatenate(variants).view(np.int64)), pa.array(np.where(whole_line, 2, np.where(one_less, 1, 0)).astype(np.int32))],
-                ["key", "variant", "kind"],
-            )
+            kinds = np.where(whole_line, 2, np.where(one_less, 1, 0)).astype(np.int8)
+            columns = [part.column("doc_id").take(pa.array(rows)), part.column("place").take(pa.array(rows)), pa.array(np.concatenate(variants).view(np.int64)), pa.array(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "variant", "kind"])
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of lines that are at most one word from their match: equal words at both ends leave one word at most."""
+    """Places of lines that are at most one word from their match: equal words at both ends leave one word at most."""
     for batch in batches:
         ours, theirs = Lines(batch.column("line")), Lines(batch.column("match"))
         kept = []
@@ -130,47 +137,43 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ahead, behind = a[:n] != b[:n], a[len(a) - n :][::-1] != b[len(b) - n :][::-1]
             same = (int(ahead.argmax()) if ahead.any() else n) + (int(behind.argmax()) if behind.any() else n)
             kept.append(abs(len(a) - len(b)) <= 1 and same >= max(len(a), len(b)) - 1)
-        yield pa.RecordBatch.from_arrays([batch.column("key").filter(pa.array(kept, pa.bool_()))], ["key"])
-
-
-def _edited(distinct: DataFrame) -> DataFrame:
-    """Keys of the lines that are one word from an earlier line; distinct has one row per key."""
-    long = distinct.where(F.col("words") >= EDITED - 1)
-    halves = long.select("key", "line").mapInArrow(_halves, "key long, half long")
-    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where(F.col("low") < F.col("high"))
-    candidates = stored(long.join(halves.join(shared, "half").select("key").distinct(), "key"))
-    variants = candidates.select("key", "line").mapInArrow(_variants, "key long, variant long, kind int").join(candidates.select("key", "at"), "key")
+        yield pa.RecordBatch.from_arrays([batch.column("at").filter(pa.array(kept, pa.bool_()))], ["at"])
+
+
+def _edited(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """at of the lines that are one word from an earlier line; distinct has the first line of each key."""
+    long = distinct.where(F.col("words") >= EDITED)
+    halves = long.select("doc_id", "place", "key", F.explode(F.array("half0", "half1", "half2", "half3")).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where(F.col("low") < F.col("high")).select("half")
+    places = halves.join(broadcast_if_small(stored(shared), 16), "half").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    wanted = broadcast_if_small(stored(places), 64)
+    lines = stored_table(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_picked, "doc_id long, place long, line string"), "lines")
+    variants = lines.mapInArrow(_variants, "doc_id long, place long, variant long, kind byte").select(_at().alias("at"), "variant", "kind")
     # Of each variant: the earliest line with that word replaced, with a word more, and the line itself.
     earliest = variants.groupBy("variant").agg(
-        *[F.min(F.when(F.col("kind") == kind, F.struct("at", "key"))).alias(name) for kind, name in enumerate(("replaced", "longer", "whole"))]
+        *[F.min(F.when(F.col("kind") == kind, F.col("at"))).alias(name) for kind, name in enumerate(("replaced", "longer", "whole"))],
+        F.max("at").alias("last"),
     )
+    earliest = earliest.where(F.least("replaced", "longer", "whole") < F.col("last")).drop("last")
     match = F.when(F.col("kind") == 0, F.col("replaced")).when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("longer"))
-    matches = (
-        variants.join(earliest, "variant")
-        .select("key", "at", match.alias("match"))
-        .where(F.col("match.at") < F.col("at"))
-        .select("key", F.col("match.key").alias("match_key"))
-        .distinct()
-    )
-    lines = candidates.where(F.col("words") >= EDITED).select("key", "line")
-    pairs = matches.join(lines, "key").join(lines.select(F.col("key").alias("match_key"), F.col("line").alias("match")), "match_key")
-    return pairs.select("key", "line", "match").mapInArrow(_near, "key long").distinct()
+    matches = variants.join(broadcast_if_small(stored(earliest), 64), "variant").select("at", match.alias("match_at")).where("match_at < at").distinct()
+    texts = lines.select(_at().alias("at"), "line")
+    pairs = matches.join(texts, "at").join(texts.toDF("match_at", "match"), "match_at")
+    return pairs.select("at", "line", "match").mapInArrow(_near, "at decimal(38,0)").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """documents (with a doc_id of its own per row) without repeated lines in text; adds n_removed."""
-    lines = stored(_lines(documents))
-    distinct = stored(lines.groupBy("key").agg(F.min("at").alias("at"), F.first("line").alias("line"), F.first("words").alias("words")))
-    edited = _edited(distinct).withColumn("edited", F.lit(True))
-    firsts = distinct.select("key", F.col("at").alias("first")).join(edited, "key", "left")
-    removed = (
-        lines.select("key", "at")
-        .join(firsts, "key")
-        .where(F.col("edited") | (F.col("at") != F.col("first")))
-        .groupBy(F.col("at.doc_id").alias("removed_from"))
-        .agg(F.collect_set(F.col("at.place").cast("int")).alias("removed"))  # places within one text
-    )
+    columns = "doc_id long, place long, words long, key long, half0 long, half1 long, half2 long, half3 long"
+    lines = stored_table(documents.select("doc_id", "text").mapInArrow(_describe, columns), "line_keys").withColumn("at", _at())
+    firsts = lines.groupBy("key").agg(F.min("at").alias("first"))
+    marked = stored_table(lines.join(firsts, "key").withColumn("repeated", F.col("at") != F.col("first")).drop("first"), "marked_lines")
+    edited = stored(_edited(documents, marked.where(~F.col("repeated"))))
+    # Only the first line of a key can be an edited one: its copies are repeats anyway.
+    first_edited = marked.where(~F.col("repeated")).join(broadcast_if_small(edited, 32), "at", "left_semi")
+    removed = marked.where("repeated").select("doc_id", "place").union(first_edited.select("doc_id", "place"))
+    by_text = removed.groupBy(F.col("doc_id").alias("removed_from")).agg(F.collect_set(F.col("place").cast("int")).alias("removed"))  # places within one text
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
     columns = [F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "n_removed"]
-    joined = documents.join(removed, F.col("doc_id") == F.col("removed_from"), "left")
+    joined = documents.join(broadcast_if_small(stored(by_text), 64), F.col("doc_id") == F.col("removed_from"), "left")
     return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,8 @@ def stored_table(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: int, most_bytes: int = 1 << 25) -> DataFrame:
+    """df (cheap to count, so best stored) marked for broadcasting if its rows fit in most_bytes; else a shuffle joins it."""
+    return F.broadcast(df) if df.count() * row_bytes <= most_bytes else df

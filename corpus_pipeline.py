@@ -16,7 +16,7 @@ from basketlens.llm.benchmark_leaks import find_leaks
 from basketlens.llm.language_net import UNKNOWN, predict_languages
 from basketlens.llm.near_copies import near_copy_groups
 from basketlens.llm.repeated_lines import remove_repeated_lines
-from basketlens.llm.shared import read_table, stored_table
+from basketlens.llm.shared import broadcast_if_small, read_table, stored, stored_table
 from basketlens.llm.word_bpe import encode_and_decode
 
 #: A document whose best language is less likely than this is no text in any known language.
@@ -37,14 +37,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    first = near_copy_groups(docs).where(F.col("group_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    later = stored(near_copy_groups(docs).where(F.col("group_id") != F.col("doc_id")).select("doc_id"))
+    return docs.join(broadcast_if_small(later, 16), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = stored(find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
+    return docs.join(broadcast_if_small(leaks, 16), "doc_id", "left_anti").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
