@@ -81,7 +81,7 @@ def count_keys(texts: DataFrame, keys_of, name: str) -> DataFrame:
             key, count = counted(keys, counts)
             return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count.astype(np.int64))], [name, "n"])
 
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             for found in keys_of(batch.column(0)):
                 if len(found):
                     key, count = distinct(found)
@@ -263,7 +263,7 @@ def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_S
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known, logs = shipped.value
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             hashes, offsets = word_hashes(batch.column("text"), SPACED_WORDS)
             hashes = hashes.view(np.int64)
             at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))

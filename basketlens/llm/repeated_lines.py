@@ -71,7 +71,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The halves are hashes of a line's first and last half, as a line of its
     length and one of a word less are cut.
     """
-    for batch in batches:
+    for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
         lines, owner, begins = _split(batch.column("text"))
         found = Lines(lines)
         start, stop = found.offsets[:-1], found.offsets[1:]
