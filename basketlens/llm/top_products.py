@@ -91,17 +91,19 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, x: n
     other = query_ids[row] != ids[column]
     row, column = row[other], column[other]
     if float(np.abs(queries).max(initial=0)) * float(np.abs(x).max(initial=0)) * max(1, x.shape[1]) < _EXACT:
-        if len(row) > queries.shape[0] * len(x) // 8:
+        if len(row) > len(queries) * len(x) // 256:  # then the whole product is cheaper than picking pairs
             score = (queries.astype(np.float64) @ x.T.astype(np.float64))[row, column].astype(np.int64)
         else:
             score = np.concatenate([np.zeros(0, np.int64), *(np.einsum("ij,ij->i", queries[row[i : i + 65536]], x[column[i : i + 65536]]) for i in range(0, len(row), 65536))])
     else:  # Python integers; a product beyond 64 bits counts as the largest or smallest
         exact = [sum(int(a) * int(b) for a, b in zip(queries[i], x[j])) for i, j in zip(row, column)]
         score = np.array([max(-(2**63), min(2**63 - 1, s)) for s in exact], dtype=np.int64)
+    enough = score >= floors[row]
+    row, column, score = row[enough], column[enough], score[enough]
     order = np.lexsort((ids[column], ~score, row))
     row, column, score = row[order], column[order], score[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)
-    kept = (place < k) & (score >= floors[row])
+    kept = place < k
     return [query_ids[row[kept]], ids[column[kept]], score[kept]]
 
 
