@@ -16,8 +16,9 @@ from basketlens.operators import (
 )
 from basketlens.sources import workbooks
 from basketlens.sources.accounts import account_cities
-from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, rejected_export_rows
+from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, read_clean_orders, rejected_export_rows
 from basketlens.sources.tables import read_table
+from basketlens.streaming.state_table import run_folder
 
 
 def orders_from(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -25,6 +26,17 @@ def orders_from(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> Data
     return clean_orders(read_table(spark, folder, "order_export"), cutoff)
 
 
+def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean order table written once to the shared folder.
+
+    For analyses that join per-customer values back to the orders: both sides
+    then read the stored table, and the export is cleaned a single time.
+    """
+    path = f"{run_folder(spark, 'clean_orders')}/orders"
+    orders_from(spark, folder).write.parquet(path)
+    return read_clean_orders(spark, path)
+
+
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders_from(spark, folder)
 
@@ -38,7 +50,7 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cumulative_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cumulative_revenue(orders_from(spark, folder))
+    return cohorts.cumulative_revenue(stored_orders(spark, folder))
 
 
 def cohort_lifetime_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +166,7 @@ def cohort_lifetime_revenue_by_city(spark: SparkSession, folder: str) -> DataFra
 
 
 def first_discount_arms(spark: SparkSession, folder: str) -> DataFrame:
-    return discounts.first_discount_arms(orders_from(spark, folder))
+    return discounts.first_discount_arms(stored_orders(spark, folder))
 
 
 def discount_arm_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,29 +186,29 @@ def welch_t_test_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_features(spark: SparkSession, folder: str) -> DataFrame:
-    return discounts.order_features(orders_from(spark, folder))
+    return discounts.order_features(stored_orders(spark, folder))
 
 
 def first_day_discount_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return discounts.first_day_discount_bands(orders_from(spark, folder))
+    return discounts.first_day_discount_bands(stored_orders(spark, folder))
 
 
 def discount_band_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return discounts.discount_band_summary(discounts.first_day_discount_bands(orders_from(spark, folder)))
+    return discounts.discount_band_summary(discounts.first_day_discount_bands(stored_orders(spark, folder)))
 
 
 def one_way_anova(spark: SparkSession, folder: str) -> DataFrame:
-    bands = discounts.first_day_discount_bands(orders_from(spark, folder))
+    bands = discounts.first_day_discount_bands(stored_orders(spark, folder))
     return inference.one_way_anova(bands, "discount_group", "total_basket_per_user")
 
 
 def tukey_hsd(spark: SparkSession, folder: str) -> DataFrame:
-    bands = discounts.first_day_discount_bands(orders_from(spark, folder))
+    bands = discounts.first_day_discount_bands(stored_orders(spark, folder))
     return inference.tukey_hsd(bands, "discount_group", "total_basket_per_user")
 
 
 def tukey_hsd_orders(spark: SparkSession, folder: str) -> DataFrame:
-    bands = discounts.first_day_discount_bands(orders_from(spark, folder))
+    bands = discounts.first_day_discount_bands(stored_orders(spark, folder))
     return inference.tukey_hsd(bands, "discount_group", "total_orders_per_user")
 
 

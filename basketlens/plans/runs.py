@@ -38,10 +38,36 @@ def analysis_tables(spark: SparkSession, orders: DataFrame, accounts: DataFrame,
     segs = segments.segment_customers(orders)
     behavior = segments.segment_behavior(orders, segs)
     cells = cohorts.cohort_lifetime_revenue(orders)
+    city_arms = arms.join(cities, "user_id", "left")
+    treated, control = discounts.ARM_TREATED, discounts.ARM_CONTROL
     revenue_series = forecasting.monthly_revenue_series_by_city(orders, cities)
     activity = forecasting.activity_series(orders)
     return {
         "customer_cohorts": cohorts.customer_cohorts(orders),
+        "cumulative_revenue": cohorts.cumulative_revenue(orders),
+        "cohort_retention": cohorts.cohort_retention(orders),
+        "customer_active_days": cohorts.customer_active_days(orders),
+        "first_discount_arms": discounts.first_discount_arms(orders),
+        "order_features": discounts.order_features(orders),
+        "first_day_discount_bands": bands,
+        "discount_arm_means_by_customer": discounts.discount_arm_means(orders, weight="customer"),
+        "welch_t_test_by_city": inference.welch_t_test(city_arms, "arm", "total_basket", treated, control,
+                                                       weight="total_orders", by=["city"]),
+        "welch_t_test_by_customer": inference.welch_t_test(arms, "arm", "total_basket", treated, control),
+        "purchase_frequency": frequency.purchase_frequency(orders),
+        "purchase_intervals": frequency.purchase_intervals(orders),
+        "interval_spend_points": frequency.interval_spend_points(orders),
+        "top_customers_by_spend": frequency.top_customers_by_spend(orders),
+        "segment_behavior": behavior,
+        "segment_behavior_by_month": segments.segment_behavior(orders, segs, grain="month"),
+        "segment_customers_standardized": segments.segment_customers(orders, standardize=True),
+        "segment_count_selection": segments.segment_count_selection(orders),
+        "monthly_net_revenue_zero_fill": trends.monthly_net_revenue_zero_fill(orders),
+        "monthly_active_customers": trends.monthly_active_customers(orders),
+        "signup_to_first_order": account_ops.signup_to_first_order(orders, accounts),
+        "activity_series": activity,
+        "monthly_revenue_series_by_city": revenue_series,
+        "profile_columns": profiling.profile_columns(orders),
         "cohort_lifetime_revenue": cells,
         "cohort_lifetime_revenue_by_customer": cohorts.cohort_lifetime_revenue(orders, weight=cohorts.WEIGHT_CUSTOMER),
         "cohort_matrix": cohorts.cohort_matrix(cells),
@@ -106,6 +132,11 @@ def customer_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, path string, rows bigint")
 
 
+def load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the order load into a fresh run folder and return the stored clean table."""
+    return load_orders_job(spark, folder, run_folder(spark, "load_orders"))
+
+
 def merge_export_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every export batch of ``order_export`` into a fresh stored table."""
     out = run_folder(spark, "merge_export_batches")

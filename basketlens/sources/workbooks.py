@@ -13,6 +13,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -48,6 +49,7 @@ AUDIT_COLUMNS = ("path", "status", "rows", "bad_dates", "date_system")
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _MDY = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})")
+_AMOUNT_LIMIT = Decimal(10) ** 16 - 1  # what decimal(18,2) holds
 _CELL = re.compile(r"^([A-Z]+)([0-9]+)$")
 # Day 0 of the two spreadsheet date systems.
 _EPOCH = {1900: dt.date(1899, 12, 30), 1904: dt.date(1904, 1, 1)}
@@ -106,9 +108,9 @@ def _whole(v):
         return None
     try:
         d = Decimal(str(v).strip()) if not isinstance(v, float) else Decimal(repr(v))
-    except InvalidOperation:
+        return int(d) if d == d.to_integral_value() and abs(d) < 2**63 else None
+    except (InvalidOperation, OverflowError, ValueError):  # text, infinite or not a number
         return None
-    return int(d) if d == d.to_integral_value() else None
 
 
 def _amount(v):
@@ -116,9 +118,9 @@ def _amount(v):
         return None
     try:
         d = Decimal(repr(v)) if isinstance(v, float) else Decimal(str(v).strip())
+        return d.quantize(_CENT, rounding=ROUND_HALF_UP) if d.is_finite() and abs(d) < _AMOUNT_LIMIT else None
     except InvalidOperation:
         return None
-    return d.quantize(_CENT, rounding=ROUND_HALF_UP) if d.is_finite() else None
 
 
 def parse_text_date(s: str):
@@ -143,6 +145,18 @@ def _date(v, system: int):
     return parse_text_date(str(v))
 
 
+def _position(given: str | None, following: int) -> int:
+    """A row's number; the attribute is optional and then counts on from the row before."""
+    return int(given) if given and given.isdigit() else following
+
+
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters.upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
 def parse_workbook(content: bytes) -> tuple[int, list[dict]]:
     """Date system and order rows (with ``sheet_row``) of a workbook's first sheet."""
     try:
@@ -150,20 +164,25 @@ def parse_workbook(content: bytes) -> tuple[int, list[dict]]:
         part, system = _first_sheet(z)
         shared = _shared_strings(z)
         sheet = ET.fromstring(z.read(part))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, UnreadableWorkbook, EOFError, OSError, ValueError) as err:
+    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, UnreadableWorkbook, EOFError, OSError, ValueError,
+            IndexError, NotImplementedError, RuntimeError) as err:
         raise UnreadableWorkbook(str(err)) from err
     data = sheet.find("m:sheetData", _NS)
     header, rows = {}, []
+    r = 0
     for row in (data.findall("m:row", _NS) if data is not None else []):
-        r = int(row.get("r"))
-        cells = {}
+        r = _position(row.get("r"), r + 1)
+        cells, column = {}, 0
         for c in row.findall("m:c", _NS):
-            m = _CELL.match(c.get("r", ""))
-            if m:
+            m = _CELL.match(c.get("r") or "")
+            column = _column_number(m.group(1)) if m else column + 1
+            try:
                 val = _cell_value(c, shared)
-                if isinstance(val, str) and val.strip() == "":
-                    val = None
-                cells[m.group(1)] = val
+            except (ValueError, IndexError, TypeError):  # a cell that cannot be read is empty
+                val = None
+            if isinstance(val, str) and val.strip() == "":
+                val = None
+            cells[column] = val
         if r == 1:
             header = {str(v).strip().lower(): col for col, v in cells.items() if v is not None}
             continue
@@ -188,7 +207,7 @@ def _records(path: str, mtime, content: bytes) -> list[dict]:
     try:
         system, rows = parse_workbook(content)
     except UnreadableWorkbook as err:
-        return [{**base, "record": "file", "status": "unreadable", "reason": f"unreadable workbook: {err}"[:200],
+        return [{**base, "record": "file", "status": "unreadable", "reason": f"unreadable workbook: {err}",
                  "rows": 0, "bad_dates": 0}]
     bad = sum(1 for r in rows if r["created_at"] is None)
     out = [{**base, "record": "file", "status": "ok", "reason": None if rows else "no order rows in the first sheet",

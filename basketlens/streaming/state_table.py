@@ -4,7 +4,7 @@ Each micro-batch writes its changed rows into its own folder
 ``batch_id=<n>``; a replayed batch (after a restart) overwrites the same
 folder with the same rows, so replays change nothing. The current table is
 the row with the highest batch id per key: merge on read, as a grouped
-aggregate. ``compact`` rewrites the current rows as one snapshot batch.
+aggregate.
 """
 
 from __future__ import annotations
@@ -48,9 +48,3 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema) ->
     others = [c for c in raw.columns if c not in (*keys, BATCH_COLUMN)]
     latest = raw.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *others)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}") for c in others]).select(*schema.fieldNames())
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], schema, batch_id: int) -> None:
-    """Rewrite the current rows as batch ``batch_id`` (at least the last one)."""
-    current = read_current(spark, path, keys, schema)
-    current.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
