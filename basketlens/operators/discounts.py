@@ -15,12 +15,14 @@ customer grain, without re-expanding orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.amounts import MONEY_TOTAL, mean_or_null, sum_or_null, sum_or_zero
 from basketlens.functions.bins import DISCOUNT_BREAKS, DISCOUNT_LABELS, right_closed_band
+from basketlens.functions.dates import as_date, parse_mdy_date
 from basketlens.operators.customer_days import join_customer_values
+from basketlens.sources.exports import DEFAULT_CUTOFF, latest_export_rows
 
 ARM_TREATED = "discounted"
 ARM_CONTROL = "none"
@@ -115,6 +117,45 @@ def discount_band_summary(bands: DataFrame) -> DataFrame:
         sum_or_null("total_basket_per_user").alias("total_basket_amount"))
 
 
+def category_levels(export: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """``level, discount_type, orders``: the discount types in ascending order, numbered from 1.
+
+    A type is a level if any order's latest export row has it, whatever the
+    order's date; ``orders`` counts those after the cutoff.
+    """
+    latest = latest_export_rows(export).where(F.col("discount_type").isNotNull())
+    kept = parse_mdy_date("created_at") > F.lit(as_date(cutoff))
+    levels = latest.groupBy("discount_type").agg(F.count_if(kept).alias("orders"))
+    return levels.select(F.row_number().over(Window.orderBy("discount_type")).alias("level"), "discount_type", "orders")
+
+
+def second_order_curve(orders: DataFrame, treated_type: int = 1) -> DataFrame:
+    """Share of each arm's customers who have placed a second order by each day after their first.
+
+    A product-limit estimate: customers with one order so far count as at risk
+    up to the latest order date of the table. Works on customer-days, so a
+    customer with very many orders costs no more than their active days.
+    """
+    latest = orders.agg(F.max("created_at")).first()[0]
+    days = orders.groupBy("user_id", "created_at").agg(
+        F.min(F.struct("order_id", "discount_type")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    in_order = Window.partitionBy("user_id").orderBy("created_at")
+    joined = days.select("*", F.lead("created_at").over(in_order).alias("_next"),
+                         F.row_number().over(in_order).alias("_place")).where(F.col("_place") == 1)
+    first_type = F.col("_first.discount_type")
+    arm = F.when(first_type == treated_type, F.lit(ARM_TREATED)).when(first_type.isNull(), F.lit(ARM_CONTROL))
+    second = F.when(F.col("_n") > 1, F.col("created_at")).otherwise(F.col("_next"))
+    waits = joined.select(arm.alias("arm"), F.datediff(F.coalesce(second, F.lit(latest).cast("date")), "created_at").alias("day"),
+                          second.isNotNull().alias("_again")).where(F.col("arm").isNotNull())
+    per_day = waits.groupBy("arm", "day").agg(F.count(F.lit(1)).alias("_left"), F.count_if("_again").alias("reordered"))
+    from_day_on = Window.partitionBy("arm").orderBy(F.desc("day"))
+    up_to_day = Window.partitionBy("arm").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    risks = per_day.select("arm", "day", F.sum("_left").over(from_day_on).alias("at_risk"), "reordered")
+    stays = 1 - F.col("reordered") / F.col("at_risk")
+    return risks.where(F.col("reordered") > 0).select(
+        "arm", "day", "at_risk", "reordered", (1 - F.product(stays).over(up_to_day)).alias("reorder_share"))
+
+
 def discount_usage_by_type(orders: DataFrame, discount_types: DataFrame) -> DataFrame:
     """Per discount type (null included): ``label, orders, customers, discount_total, mean_basket``.
 
@@ -212,3 +253,26 @@ SELECT arm, count(*) AS n,
        CASE WHEN count(*) FILTER (WHERE total_basket IS NULL) = 0 THEN avg(CAST(total_basket AS DOUBLE)) END AS mean_total_basket
 FROM arms WHERE arm IS NOT NULL GROUP BY arm
 """
+
+CATEGORY_LEVELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY discount_type) AS INTEGER) AS level, discount_type,
+       count(*) FILTER (WHERE created_at > DATE '2022-01-01') AS orders
+FROM parsed_export WHERE discount_type IS NOT NULL GROUP BY discount_type
+"""
+
+SECOND_ORDER_CURVE_SQL = """
+, placed AS (SELECT user_id, created_at, discount_type,
+                    row_number() OVER (PARTITION BY user_id ORDER BY created_at, order_id) AS place FROM orders),
+waits AS (
+  SELECT CASE WHEN a.discount_type = 1 THEN 'discounted' ELSE 'none' END AS arm,
+         date_diff('day', a.created_at, coalesce(b.created_at, (SELECT max(created_at) FROM orders))) AS day,
+         b.created_at IS NOT NULL AS again
+  FROM (SELECT * FROM placed WHERE place = 1) a
+  LEFT JOIN (SELECT * FROM placed WHERE place = 2) b ON a.user_id IS NOT DISTINCT FROM b.user_id
+  WHERE a.discount_type = 1 OR a.discount_type IS NULL
+), per AS (SELECT arm, day, count(*) AS n, count(*) FILTER (WHERE again) AS reordered FROM waits GROUP BY 1, 2),
+risk AS (SELECT arm, day, CAST(sum(n) OVER (PARTITION BY arm ORDER BY day DESC) AS BIGINT) AS at_risk, reordered FROM per)
+SELECT arm, day, at_risk, reordered,
+       1 - product(1 - reordered / at_risk) OVER (PARTITION BY arm ORDER BY day) AS reorder_share
+FROM risk WHERE reordered > 0
+"""

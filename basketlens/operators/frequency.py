@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.amounts import net_amount, sum_or_null, sum_or_zero
+from basketlens.functions.amounts import MONEY_TOTAL, net_amount, sum_or_null, sum_or_zero
 from basketlens.functions.bins import centred_bin
+from basketlens.functions.quantiles import values_at_ranks
 from basketlens.functions.ranges import integer_steps
 from basketlens.operators.customer_days import customer_days, join_days_to_orders, with_history
+from basketlens.streaming.state_table import run_folder
 
 
 def purchase_frequency(orders: DataFrame) -> DataFrame:
@@ -85,6 +87,32 @@ def customer_profile(orders: DataFrame) -> DataFrame:
     return per.select("user_id", mean_interval.alias("mean_interval"), "total_basket", "total_purchases")
 
 
+def rfm_scores(orders: DataFrame, levels: int = 5) -> DataFrame:
+    """Every customer's recency, frequency and spend, each scored from 1 to ``levels``.
+
+    A score is 1 plus the number of ``levels``-ths of all customers who are
+    strictly worse, so equal values score equally. The limits between scores
+    are exact order statistics, found without sorting all customers in one task.
+    """
+    per = orders.groupBy("user_id").agg(
+        F.max("created_at").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("basket"), F.lit(0)).cast(MONEY_TOTAL).alias("monetary"))
+    path = f"{run_folder(orders.sparkSession, 'rfm_scores')}/customers"
+    per.write.parquet(path)
+    per = orders.sparkSession.read.parquet(path)
+    latest = per.agg(F.max("_last")).first()[0]
+    per = per.select("user_id", F.datediff(F.lit(latest).cast("date"), "_last").alias("recency_days"), "frequency", "monetary")
+    better = {"r": -F.col("recency_days"), "f": F.col("frequency"), "m": F.col("monetary")}
+    values = per.select(*[v.cast("double").alias(c) for c, v in better.items()])
+    counts, at = values_at_ranks(values, list(better), lambda n: [-(-k * n // levels) - 1 for k in range(1, levels)])
+
+    def score(c: str) -> F.Column:
+        limits = [at[c, -(-k * counts[c] // levels) - 1] for k in range(1, levels)] if counts[c] else []
+        return sum(((better[c].cast("double") > limit).cast("int") for limit in limits), F.lit(1)).alias(f"{c}_score")
+
+    return per.select("*", *map(score, better))
+
+
 def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
     """One row: ``repeat_customers`` (more than one order), ``customers``, ``rate``."""
     out = purchase_frequency(orders).agg(
@@ -212,3 +240,13 @@ SELECT user_id, CAST(date_diff('day', min(created_at), max(created_at)) AS DOUBL
        CAST(coalesce(sum(basket), 0) AS DECIMAL(38,2)) AS total_basket
 FROM orders GROUP BY user_id HAVING count(*) > 1
 """
+
+RFM_SCORES_SQL = """
+, per AS (SELECT user_id, CAST(date_diff('day', max(created_at), (SELECT max(created_at) FROM orders)) AS INTEGER) AS recency_days,
+                 count(*) AS frequency, CAST(coalesce(sum(basket), 0) AS DECIMAL(38,2)) AS monetary
+          FROM orders GROUP BY user_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS r_score,
+       1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS f_score,
+       1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS m_score
+FROM per
+"""

@@ -10,6 +10,7 @@ from the raw weekly exports by the same rule (latest export per order, date
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators import (
     accounts, cohorts, discounts, forecasting, frequency, inference, profiling, segments, trends,
@@ -37,10 +38,6 @@ def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_clean_orders(spark, path)
 
 
-def load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return orders_from(spark, folder)
-
-
 def quarantine_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_export_rows(read_table(spark, folder, "order_export"))
 
@@ -216,6 +213,18 @@ def discount_usage_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return discounts.discount_usage_by_type(orders_from(spark, folder), read_table(spark, folder, "discount_types"))
 
 
+def category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.category_levels(read_table(spark, folder, "order_export"))
+
+
+def second_order_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return discounts.second_order_curve(stored_orders(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return frequency.rfm_scores(orders_from(spark, folder))
+
+
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_customers(orders_from(spark, folder))
 
@@ -259,12 +268,16 @@ def monthly_revenue_series_by_city(spark: SparkSession, folder: str) -> DataFram
     return forecasting.monthly_revenue_series_by_city(orders_from(spark, folder), _cities(spark, folder))
 
 
-def fit_arima_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.fit_arima_by_key(monthly_revenue_series_by_city(spark, folder))
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtests of the city revenue series and of the activity series, told apart by ``measure``."""
+    orders = stored_orders(spark, folder)
+    revenue = forecasting.forecast_backtest(forecasting.monthly_revenue_series_by_city(orders, _cities(spark, folder)))
+    activity = forecasting.forecast_backtest(forecasting.activity_series(orders))
+    return revenue.select(F.lit("revenue").alias("measure"), "*").union(activity.select(F.lit("activity"), "*"))
 
 
 def forecast_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.forecast_by_key(monthly_revenue_series_by_city(spark, folder), h=1)
+    return forecasting.forecast_by_key(monthly_revenue_series_by_city(spark, folder))
 
 
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,15 +286,12 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.forecast_timeline(monthly_revenue_series_by_city(spark, folder), h=1)
+    orders = stored_orders(spark, folder)
+    return forecasting.forecast_timeline(forecasting.monthly_revenue_series_by_city(orders, _cities(spark, folder)))
 
 
 def next_month_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.forecast_by_key(activity_series(spark, folder), h=1)
-
-
-def ingest_order_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.workbook_rows(read_table(spark, folder, "workbook_files"))
+    return forecasting.forecast_by_key(activity_series(spark, folder))
 
 
 def workbook_file_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from basketlens.operators import (
     accounts as account_ops, cohorts, discounts, forecasting, frequency, inference, profiling, quality,
     segments, trends,
 )
-from basketlens.sources import exports, merge
+from basketlens.sources import exports, merge, workbooks
 from basketlens.sources.accounts import account_cities
 from basketlens.sources.tables import read_table
 from basketlens.streaming.state_table import run_folder
@@ -102,6 +102,9 @@ def analysis_tables(spark: SparkSession, orders: DataFrame, accounts: DataFrame,
         "city_monthly_kpis": account_ops.city_monthly_kpis(orders, cities),
         "customer_360": account_ops.customer_360(orders, accounts, segs),
         "forecast_accuracy": forecasting.forecast_accuracy(forecasting.mean_model_fitted(revenue_series)),
+        "forecast_backtest": forecasting.forecast_backtest(revenue_series),
+        "second_order_curve": discounts.second_order_curve(orders),
+        "rfm_scores": frequency.rfm_scores(orders),
         "forecast_timeline": forecasting.forecast_timeline(revenue_series),
         "next_month_activity_forecast": forecasting.forecast_by_key(activity),
     }
@@ -138,10 +141,20 @@ def load_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_export_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every export batch of ``order_export`` into a fresh stored table."""
+    """Upsert every export of ``order_export`` into a fresh stored table."""
     out = run_folder(spark, "merge_export_batches")
     export = read_table(spark, folder, "order_export")
-    return merge.merge_all_batches(spark, export, f"{out}/orders", f"{out}/merge_log")
+    merge.merge_pending_batches(spark, export, f"{out}/orders", f"{out}/merge_log")
+    return merge.current_orders(spark, f"{out}/orders")
+
+
+def ingest_order_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all workbooks of ``workbook_files`` into a fresh stored table and return its rows."""
+    out = run_folder(spark, "ingest_order_workbooks")
+    files = read_table(spark, folder, "workbook_files")
+    if workbooks.ingest_workbooks(spark, files, f"{out}/rows", f"{out}/rejected", f"{out}/log") is None:
+        return workbooks.workbook_rows(files)
+    return workbooks.ingested_rows(spark, f"{out}/rows", f"{out}/log")
 
 
 def order_data_quality_report(spark: SparkSession, folder: str) -> DataFrame:

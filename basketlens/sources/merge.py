@@ -1,26 +1,25 @@
 """Incremental maintenance of the order table from weekly export batches.
 
-Batches are taken in ascending ``exported_at``. Each run merges the pending
-batches (those after the recorded watermark) into the stored table: it
-writes the latest row per ``order_id`` among them as a delta folder named by
-the run's last ``exported_at``, then records that watermark. The current
-table is merged on read: per ``order_id`` the row with the latest
-``(exported_at, source_file, sheet_row)`` over all deltas. Because "latest
-wins" is associative and idempotent, the result equals a single pass over all
-rows whatever the batch split, and a replayed batch changes nothing. A
-restart after a crash rewrites the same delta folder before recording it.
+Every export is one batch: its rows, one per ``order_id``, are upserted as a
+delta folder of their own. A run takes all exports after the recorded
+watermark (the last merged ``exported_at``) in one pass and then records the
+new watermark. The current table is merged on read: per ``order_id`` the row
+with the latest ``(exported_at, source_file, sheet_row)`` over all deltas.
+Because "latest wins" is associative and idempotent, the result equals a single
+pass over all rows whatever the batch split, and a replayed batch changes
+nothing: a restart after a crash replaces the same delta folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.sources.exports import latest_export_rows
 
 MERGED_COLUMNS = ("order_id", "user_id", "created_at", "basket", "discount_type", "discount_cost",
                   "source_file", "exported_at")
+BATCH_COLUMN = "batch"
 
 
 def _read_or_none(spark: SparkSession, path: str):
@@ -32,44 +31,33 @@ def _read_or_none(spark: SparkSession, path: str):
         raise
 
 
-def merged_watermark(spark: SparkSession, log_path: str):
-    """The last merged ``exported_at`` (None before the first run)."""
+def merged_watermark(spark: SparkSession, log_path: str) -> int | None:
+    """The last merged ``exported_at`` in UTC microseconds (None before the first run)."""
     log = _read_or_none(spark, log_path)
     return None if log is None else log.agg(F.max("merged_through")).first()[0]
 
 
-def merge_pending_batches(spark: SparkSession, export: DataFrame, table_path: str, log_path: str,
-                          max_batches: int | None = None):
-    """Merge up to ``max_batches`` pending export batches; returns the new watermark or None."""
+def merge_pending_batches(spark: SparkSession, export: DataFrame, table_path: str, log_path: str) -> int | None:
+    """Upsert every export after the watermark; returns the new watermark, or None when nothing was pending."""
     mark = merged_watermark(spark, log_path)
-    pending = export if mark is None else export.where(F.col("exported_at") > F.lit(mark))
-    stamps = pending.select("exported_at").distinct().orderBy("exported_at")
-    if max_batches:
-        stamps = stamps.limit(max_batches)
-    through = stamps.agg(F.max("exported_at")).first()[0]
+    pending = export if mark is None else export.where(F.col("exported_at") > F.timestamp_micros(F.lit(mark)))
+    through = pending.agg(F.max(F.unix_micros("exported_at"))).first()[0]
     if through is None:
         return None
-    batch = pending.where(F.col("exported_at") <= F.lit(through))
-    delta = latest_export_rows(batch).select(*MERGED_COLUMNS, "sheet_row")
-    tag = through.strftime("%Y%m%dT%H%M%S%f")
-    delta.write.mode("overwrite").parquet(f"{table_path}/through={tag}")
-    spark.createDataFrame([(through,)], T.StructType([T.StructField("merged_through", T.TimestampType())])) \
-        .write.mode("overwrite").parquet(f"{log_path}/through={tag}")
+    latest = Window.partitionBy("exported_at", "order_id").orderBy(F.desc("source_file"), F.desc("sheet_row"))
+    upserts = (pending.where(F.col("exported_at") <= F.timestamp_micros(F.lit(through)))
+               .select(*MERGED_COLUMNS, "sheet_row", F.row_number().over(latest).alias("_latest"))
+               .where(F.col("_latest") == 1).drop("_latest").withColumn(BATCH_COLUMN, F.unix_micros("exported_at")))
+    # Few files per export, however large one is: adaptive execution splits a large one.
+    (upserts.hint("rebalance", BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(table_path))
+    spark.createDataFrame([(through,)], "merged_through bigint").write.mode("overwrite").parquet(f"{log_path}/through={through}")
     return through
 
 
 def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged order table: one row per ``order_id``, latest export wins."""
-    raw = spark.read.parquet(table_path).drop("through")
-    return latest_export_rows(raw).select(*MERGED_COLUMNS)
-
-
-def merge_all_batches(spark: SparkSession, export: DataFrame, table_path: str, log_path: str,
-                      batches_per_run: int = 16) -> DataFrame:
-    """Run merges until no batch is pending, then return the merged table."""
-    while merge_pending_batches(spark, export, table_path, log_path, batches_per_run) is not None:
-        pass
-    return current_orders(spark, table_path)
+    return latest_export_rows(spark.read.parquet(table_path).drop(BATCH_COLUMN)).select(*MERGED_COLUMNS)
 
 
 MERGE_EXPORT_BATCHES_SQL = """

@@ -262,6 +262,8 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, table_path: str, rej
     Each run writes into a folder named by the size and an order-free hash of
     its file set (computed in the cluster, no file list reaches the driver),
     so a restarted run rewrites the same folder instead of appending twice.
+    The log is written last, and ``ingested_rows`` reads only logged runs, so
+    rows of a run that stopped half-way never count, whatever comes next.
     Files are decoded once; the decoded records are persisted for the three
     writes.
     Returns the run name, or None when nothing was new.
@@ -277,7 +279,7 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, table_path: str, rej
         F.xxhash64("path", F.col("modification_time").cast("string")).cast("decimal(38,0)")).alias("h")).first()
     if not stamp["n"]:
         return None
-    run = f"{stamp['n']:x}-{int(stamp['h']) % (1 << 64):016x}"
+    run = f"run-{stamp['n']:x}-{int(stamp['h']) % (1 << 64):016x}"
     records = workbook_records(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records.where(F.col("record") == "row").select(*ROW_COLUMNS).write.mode("overwrite").parquet(
@@ -290,3 +292,9 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, table_path: str, rej
     finally:
         records.unpersist()
     return run
+
+
+def ingested_rows(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
+    """The stored order rows of every completed ingestion run."""
+    completed = spark.read.parquet(log_path).select("run").distinct()
+    return spark.read.parquet(table_path).join(completed, "run", "left_semi").select(*ROW_COLUMNS)

@@ -49,7 +49,7 @@ def test_basket_quartiles_by_month(spark, setup):
 def test_approx_profile(spark, setup):
     folder, _ = setup
     exact = {r.column_name: r for r in reports.profile_columns(spark, folder).collect()}
-    orders = reports.load_orders(spark, folder)
+    orders = reports.orders_from(spark, folder)
     for r in reports.approx_profile_columns(spark, folder).collect():
         e = exact[r.column_name]
         assert (r.min, r.max, r.missing) == (e.min, e.max, e.missing) and r.mean == pytest.approx(e.mean)

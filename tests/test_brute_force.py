@@ -20,7 +20,7 @@ def folder(request, data_dir):
 
 @pytest.fixture(scope="module")
 def orders(spark, folder):
-    pdf = reports.load_orders(spark, folder).toPandas()
+    pdf = reports.orders_from(spark, folder).toPandas()
     pdf["user_key"] = pdf["user_id"].astype("Int64").astype(str)  # a null customer is one customer
     return pdf.sort_values(["user_key", "created_at", "order_id"]).reset_index(drop=True)
 

@@ -32,7 +32,13 @@ def write_feed_file(spark, rows, folder, name):
     spark.createDataFrame(rows, ORDER_FEED).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
-def test_restart_neither_loses_nor_double_counts(spark, scratch):
+STORES = {"heap": "HDFSBackedStateStoreProvider", "disk": "RocksDBStateStoreProvider"}
+
+
+@pytest.mark.parametrize("store", STORES)
+def test_restart_neither_loses_nor_double_counts(spark, scratch, store):
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   f"org.apache.spark.sql.execution.streaming.state.{STORES[store]}")
     src, table, cp = f"{scratch}/feed", f"{scratch}/state", f"{scratch}/cp"
     write_feed_file(spark, BATCH_1, src, "part1")
     stream = lambda: spark.readStream.schema(ORDER_FEED).option("recursiveFileLookup", "true").parquet(src)
@@ -77,13 +83,16 @@ def export_table(spark):
     return out.unionByName(frames[2])
 
 
-@pytest.mark.parametrize("per_run", [1, 2, 10])
-def test_merge_equals_single_pass(spark, scratch, per_run):
-    export = export_table(spark)
-    got = merge.merge_all_batches(spark, export, f"{scratch}/t", f"{scratch}/log", per_run)
+@pytest.mark.parametrize("arrivals", [["2022-06-01"], ["2022-03-08", "2022-06-01"], ["2022-03-08", "2022-03-15", "2022-04-05", "2022-06-01"]])
+def test_merge_equals_single_pass(spark, scratch, arrivals):
+    export, table, log = export_table(spark), f"{scratch}/t", f"{scratch}/log"
+    for known_until in arrivals:  # the same exports, arriving in one, two or four runs
+        assert merge.merge_pending_batches(spark, export.where(F.col("exported_at") < known_until), table, log) is not None
+    got = merge.current_orders(spark, table)
     rows = {r.order_id: (r.basket, r.discount_type, r.source_file, r.created_at) for r in got.collect()}
     assert rows == {1: (Decimal("90.00"), 1, "c.xlsx", "3/1/2022"), 2: (Decimal("40.00"), None, "c.xlsx", "3/2/2022"),
                     3: (Decimal("70.00"), None, "d.xlsx", "bad")}
-    assert merge.merge_pending_batches(spark, export, f"{scratch}/t", f"{scratch}/log") is None
-    replay = merge.merge_all_batches(spark, export.where("source_file = 'a.xlsx'"), f"{scratch}/t", f"{scratch}/log")
-    assert sorted(replay.collect()) == sorted(got.collect())
+    assert merge.merge_pending_batches(spark, export, table, log) is None
+    # The log of the last run is lost: its exports are merged again and change nothing.
+    assert merge.merge_pending_batches(spark, export, table, f"{scratch}/new-log") is not None
+    assert sorted(merge.current_orders(spark, table).collect()) == sorted(tuple(r) for r in got.collect())

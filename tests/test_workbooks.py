@@ -89,3 +89,14 @@ def test_ingest_skips_done_files(spark, scratch):
     assert ingest_workbooks(spark, df, table, rejected, log) is None
     assert spark.read.parquet(table).count() == 2
     assert [r.path for r in spark.read.parquet(rejected).collect()] == ["in/~$a.xlsx"]
+
+
+def test_rows_of_a_stopped_run_count_once(spark, scratch):
+    from basketlens.sources.workbooks import ingest_workbooks, ingested_rows
+    first = ("in/a.xlsx", make_xlsx(["order_id", "created_at"], [[1, "3/3/2022"], [2, "3/4/2022"]]))
+    second = ("in/b.xlsx", make_xlsx(["order_id", "created_at"], [[3, "3/5/2022"]]))
+    table, rejected, log = f"{scratch}/t", f"{scratch}/r", f"{scratch}/l"
+    # The first run's log went to a place that is lost; then another file arrives.
+    ingest_workbooks(spark, files(spark, [first]), table, rejected, f"{scratch}/lost")
+    ingest_workbooks(spark, files(spark, [first, second]), table, rejected, log)
+    assert sorted(r.order_id for r in ingested_rows(spark, table, log).collect()) == [1, 2, 3]
