@@ -130,6 +130,10 @@ def monthly_net_revenue_zero_fill(spark: SparkSession, folder: str) -> DataFrame
     return trends.monthly_net_revenue_zero_fill(orders_from(spark, folder))
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_restatements(read_table(spark, folder, "order_export"))
+
+
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.revenue_trend(orders_from(spark, folder))
 

@@ -14,7 +14,7 @@ from basketlens.operators import (
     accounts as account_ops, cohorts, discounts, forecasting, frequency, inference, profiling, quality,
     segments, trends,
 )
-from basketlens.sources import exports, merge, workbooks
+from basketlens.sources import combined, exports, merge, workbooks
 from basketlens.sources.accounts import account_cities
 from basketlens.sources.tables import read_table
 from basketlens.streaming.state_table import run_folder
@@ -148,6 +148,18 @@ def merge_export_batches(spark: SparkSession, folder: str) -> DataFrame:
     return merge.current_orders(spark, f"{out}/orders")
 
 
+def combine_order_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order history of all sources to a fresh run folder and return it."""
+    return combine_orders_job(spark, folder, run_folder(spark, "combine_order_sources"))
+
+
+def combine_orders_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the order history of all sources to ``out/orders``; a rerun replaces it."""
+    tables = [read_table(spark, folder, name) for name in ("order_feed", "order_export", "workbook_files")]
+    combined.combined_orders(*tables).write.mode("overwrite").parquet(f"{out}/orders")
+    return spark.read.parquet(f"{out}/orders")
+
+
 def ingest_order_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all workbooks of ``workbook_files`` into a fresh stored table and return its rows."""
     out = run_folder(spark, "ingest_order_workbooks")
