@@ -68,25 +68,33 @@ class Vocabulary:
                 self.made[whole], self.left[whole], self.right[whole] = step, self.ids[a], self.ids[b]
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.steps = np.array(pairs)[order], order
-        self.longest = max(map(len, self.ids))
         # A token that merging never yields for its own letters cannot be guessed.
         self.guesses = {t: i for t, i in self.ids.items() if len(t.rstrip(_WORD_END)) == 1 or self.merged(t) == [i]}
+        # The length of the longest guess that begins with these two letters.
+        self.longest: dict[str, int] = {}
+        for t in self.guesses:
+            self.longest[t[:2]] = max(len(t), self.longest.get(t[:2], 0))
 
     def merged(self, word: str) -> list[int]:
         """The exact encoding: always merge the pair that was learned first."""
         parts = list(word[:-2]) + [word[-2:]] if word[-1] == _WORD_END else list(word)
-        while len(parts) > 1:
-            step, at = min((self.merges.get(pair, _FAR), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if step == _FAR:
-                break
+        step_of = self.merges.get
+        steps = [step_of(pair, _FAR) for pair in zip(parts, parts[1:])]
+        while steps and (step := min(steps)) != _FAR:
+            at = steps.index(step)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del steps[at]
+            if at:
+                steps[at - 1] = step_of((parts[at - 1], parts[at]), _FAR)
+            if at < len(steps):
+                steps[at] = step_of((parts[at], parts[at + 1]), _FAR)
         return [self.ids[p] for p in parts if p in self.ids]
 
     def guessed(self, word: str) -> list[int]:
         """Longest tokens from the left; the word end never stands alone."""
         found, i, n = [], 0, len(word)
         while i < n:
-            for j in range(min(n, i + self.longest), i, -1):
+            for j in range(min(n, i + self.longest.get(word[i : i + 2], 1)), i, -1):
                 token = self.guesses.get(word[i:j]) if j != n - 1 else None
                 if token is not None:
                     found.append(token)
@@ -135,12 +143,23 @@ class Encoder:
     """Encodes texts and remembers the words it has seen, up to a fixed number."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.known = vocabulary, {}
+        self.vocabulary = vocabulary
+        self.forget()
         self.letters = byte_letters()
         self.split = regex.compile(vocabulary.pattern.replace(r"\s", r"\p{White_Space}")).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.added)) + ")") if vocabulary.added else None
         self.hint = min((t[:2] for t in vocabulary.added), default="")
 
+    def forget(self) -> None:
+        """Known words by number; the tokens of all of them lie in one array, one word after the other."""
+        self.known: dict[str | tuple[str], int] = {}
+        self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def learn(self, words: list, ids: list[list[int]]) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.int32)))
+
     def words(self, text: str) -> list[str]:
         text = text if unicodedata.is_normalized("NFC", text) else unicodedata.normalize("NFC", text)
         return self.split(text.replace("Σ", "σ").lower())  # each letter by itself, so no final sigma
@@ -154,16 +173,20 @@ class Encoder:
             else:
                 split.append(self.words(text) if text else [])
         if len(self.known) > _CACHED_WORDS:
-            self.known = {}
+            self.forget()
         fresh = [w for w in set().union(*split) if w not in self.known]
         plain = [w for w in fresh if isinstance(w, str)]
         coded = ["".join(map(self.letters.__getitem__, w.encode())) + _WORD_END for w in plain]
-        self.known.update(zip(plain, self.vocabulary.encode_words(coded)))
-        self.known.update((w, [added[w[0]]]) for w in fresh if not isinstance(w, str))
-        look = self.known.__getitem__
-        rows = [np.fromiter(chain.from_iterable(map(look, words)), np.int32) for words in split]
-        offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows) if rows else np.empty(0, np.int32)))
+        self.learn(plain, self.vocabulary.encode_words(coded))
+        special = [w for w in fresh if not isinstance(w, str)]
+        self.learn(special, [[added[w[0]]] for w in special])
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        sizes = self.sizes[which]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        starts = (np.cumsum(self.sizes) - self.sizes)[which]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        offsets = ends[np.concatenate(([0], np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))))]
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
 
 
 def decode_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
