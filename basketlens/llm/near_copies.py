@@ -1,13 +1,13 @@
 """Near copies of texts: word 5-grams with a Jaccard similarity of 0.8 or more.
 
-A MinHash LSH forest. Every text has ``TREES`` signatures of ``LEVELS`` minimum
-hashes; in each tree, texts are neighbours as far as their signatures begin
-alike. Matching starts at full prefixes and shortens them until a pair at the
-threshold is found with the target recall, which fixes the shortest prefix.
-In every node of a tree, each text is compared with the node's smallest id and
-with its smallest in a second, random order, so the work grows with the number
-of texts and not with the square of a node. Pairs whose signatures are clearly
-unlike are left out, all others are verified on the exact sets of 5-grams.
+MinHash LSH with ``TREES`` signatures of ``LEVELS`` minimum hashes a text. Texts
+are neighbours where their signatures begin alike in any tree, for as many
+hashes as find a pair at the threshold with the target recall. Texts that
+neighbours connect form a neighbourhood, and within it every text is compared
+with every other on the exact sets of 5-grams. Large neighbourhoods are dealt
+out in blocks, each pair of blocks is compared as a whole, and only the number
+of links of each text and what they connect leave it, so no list of pairs is
+ever made.
 
 Texts with the same set of 5-grams are one class from the start. The links
 between different texts join classes to groups; a group is named after its
@@ -33,6 +33,10 @@ SIMILARITY = 0.8
 RECALL = 0.99
 TREES = 16
 LEVELS = 10
+#: Texts and grams of a block, about.
+BLOCK_TEXTS = 500
+BLOCK_GRAMS = 1 << 20
+RARE = 8
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 31, TREES * LEVELS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -42,8 +46,15 @@ def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL) -> i
     return max(depths, default=1)
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return shingles(*word_hashes(pc.utf8_lower(pc.fill_null(texts, ""))), GRAM)
+def _gram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 5-grams of each text in ascending order, and the text of each."""
+    grams, offsets = shingles(*word_hashes(pc.utf8_lower(pc.fill_null(texts, ""))), GRAM)
+    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    order = np.lexsort((grams, owner))
+    grams, owner = grams[order], owner[order]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
+    return grams[first], owner[first]
 
 
 def _signatures(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -62,56 +73,75 @@ def _signatures(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, a key of the set of grams, and the signature."""
+    """doc_id, a key of the set of grams, its size, and the signature."""
     for batch in batches:
         for i in range(0, batch.num_rows, 2000):
             part = batch.slice(i, 2000)
-            grams, offsets = _grams(part.column("text"))
-            filled = np.flatnonzero(np.diff(offsets))
-            offsets = np.append(offsets[filled], offsets[-1])
-            owner = np.repeat(np.arange(len(filled)), np.diff(offsets))
-            order = np.lexsort((grams, owner))
-            first = np.ones(len(order), dtype=bool)
-            first[1:] = (grams[order][1:] != grams[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-            grams, owner = grams[order][first], owner[order][first]
-            offsets = np.searchsorted(owner, np.arange(len(filled) + 1))
-            sums = [np.add.reduceat(mixed(grams + np.uint64(salt)), offsets[:-1]) if len(filled) else grams for salt in (1, 2)]
-            signatures = _signatures(grams, offsets) if len(filled) else np.empty((0, 1), np.uint32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(filled)), *(pa.array(s.view(np.int64)) for s in sums), pa.array([row.tobytes() for row in signatures], pa.binary())],
-                ["doc_id", "key", "key2", "signature"],
-            )
+            grams, owner = _gram_sets(part.column("text"))
+            filled, starts, sizes = np.unique(owner, return_index=True, return_counts=True)
+            sums = [np.add.reduceat(mixed(grams + np.uint64(salt)), starts) if len(filled) else grams for salt in (1, 2)]
+            signatures = _signatures(grams, np.append(starts, len(grams))) if len(filled) else np.empty((0, 1), np.uint32)
+            columns = [*(pa.array(s.view(np.int64)) for s in sums), pa.array(sizes.astype(np.int64)), pa.array([row.tobytes() for row in signatures], pa.binary())]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(filled)), *columns], ["doc_id", "key", "key2", "size", "signature"])
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every text's node at the full prefix, the shortest one and between, in each tree."""
-    shortest = shortest_prefix()
-    depths = sorted({shortest, (shortest + LEVELS) // 2, LEVELS})
+    """Every text's node in each tree: a hash of the first minimum hashes."""
+    depth = shortest_prefix()
     for batch in batches:
-        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(batch.num_rows, TREES, LEVELS).astype(np.uint64)
-        sums = np.cumsum(mixed(signatures + np.uint64(1)) * powers(0x9E3779B97F4A7C15 | 1, LEVELS), axis=2, dtype=np.uint64)
-        keys = mixed(sums[:, :, [d - 1 for d in depths]] + np.arange(TREES * len(depths), dtype=np.uint64).reshape(TREES, len(depths)) * np.uint64(0x632BE59BD9B4E019))
-        doc_ids = np.repeat(batch.column("doc_id").to_numpy(), TREES * len(depths))
+        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(batch.num_rows, TREES, LEVELS)[:, :, :depth].astype(np.uint64)
+        sums = np.sum(mixed(signatures + np.uint64(1)) * powers(0x9E3779B97F4A7C15 | 1, depth), axis=2, dtype=np.uint64)
+        keys = mixed(sums + np.arange(TREES, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
+        doc_ids = np.repeat(batch.column("doc_id").to_numpy(), TREES)
         yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(keys.ravel().view(np.int64))], ["doc_id", "node"])
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree as often as a pair at the threshold does, less four standard deviations."""
-    n = TREES * LEVELS
-    least = n * SIMILARITY - 4 * (n * SIMILARITY * (1 - SIMILARITY)) ** 0.5
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, n) for c in ("signature", "other_signature"))
-        kept = pa.array((a == b).sum(axis=1) >= least)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").filter(kept), batch.column("other").filter(kept)], ["doc_id", "other"])
-
-
-def _gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, 2000):
-            part = batch.slice(i, 2000)
-            grams, offsets = _grams(part.column("text"))
-            rows = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), rows], ["doc_id", "grams"])
+def common_grams(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many grams each two of n texts have in common; grams are distinct within a text."""
+    order = np.lexsort((owner, grams))
+    grams, owner = grams[order], owner[order]
+    starts = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+    counts = np.diff(np.append(starts, len(grams)))
+    common = np.zeros(n * n, dtype=np.int64)
+    # Grams of few texts are counted pair by pair, those of many by matrix products.
+    rare = np.repeat(counts <= RARE, counts)
+    some, texts = grams[rare], owner[rare]
+    for apart in range(1, RARE):
+        same = np.flatnonzero(some[apart:] == some[:-apart])
+        if not len(same):
+            break
+        common += np.bincount(texts[same] * n + texts[same + apart], minlength=n * n)
+    common = common.reshape(n, n)
+    common = common + common.T
+    column, texts = np.repeat(np.arange((counts > RARE).sum()), counts[counts > RARE]), owner[~rare]
+    for first in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        low, high = np.searchsorted(column, (first, first + 4096))
+        held = np.zeros((n, column[high - 1] + 1 - first), dtype=np.float32)
+        held[texts[low:high], column[low:high] - first] = 1
+        common += (held @ held.T).astype(np.int64)
+    return common
+
+
+def _linked(texts: pa.Table) -> pa.Table:
+    """Number of links of each text of one or two blocks, and the smallest text that they connect it to.
+
+    Texts of two blocks are only compared across them.
+    """
+    texts = texts.sort_by("doc_id")
+    n, block = texts.num_rows, texts["block"].to_numpy()
+    grams, owner = _gram_sets(texts["text"].combine_chunks())
+    sizes, common = np.bincount(owner, minlength=n), common_grams(grams, owner, n)
+    linked = common >= SIMILARITY * (sizes[:, None] + sizes - common)
+    linked &= (block[:, None] != block) if texts["low"][0] != texts["high"][0] else ~np.eye(n, dtype=bool)
+    n_links, nearest = linked.sum(axis=1), np.arange(n)
+    while True:
+        after = np.minimum(nearest, np.where(linked, nearest, n).min(axis=1))
+        after = after[after]
+        if (after == nearest).all():
+            break
+        nearest = after
+    kept, doc_ids = np.flatnonzero(n_links), texts["doc_id"].to_numpy()
+    return pa.table({"doc_id": doc_ids[kept], "other": doc_ids[nearest[kept]], "n_links": n_links[kept]})
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -132,40 +162,31 @@ def groups(links: DataFrame) -> DataFrame:
 def near_copy_groups(documents: DataFrame) -> DataFrame:
     """doc_id, group_id, n_copies (same set of grams, itself included) and n_links of every document.
 
-    n_links counts the verified links between the document's text and others.
+    n_links counts the different texts at the threshold or above, of all that
+    the document's neighbourhood holds.
     """
     texts = documents.select("doc_id", "text")
-    described = stored(texts.mapInArrow(_describe, "doc_id long, key long, key2 long, signature binary"))
+    described = stored(texts.mapInArrow(_describe, "doc_id long, key long, key2 long, size long, signature binary"))
     classes = described.groupBy("key", "key2").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_copies"))
     members = stored(described.select("doc_id", "key", "key2").join(classes, ["key", "key2"]).select("doc_id", "class_id", "n_copies"))
-    signatures = described.join(members.where(F.col("doc_id") == F.col("class_id")).select("doc_id"), "doc_id", "left_semi").select("doc_id", "signature")
+    signatures = described.join(members.where(F.col("doc_id") == F.col("class_id")).select("doc_id"), "doc_id", "left_semi").select("doc_id", "size", "signature")
     signatures = stored(signatures)
     nodes = signatures.mapInArrow(_nodes, "doc_id long, node long")
-    mixed_id = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
-    centres = nodes.groupBy("node").agg(F.min("doc_id").alias("low"), F.min(mixed_id).alias("other"), F.max("doc_id").alias("high"))
-    centres = centres.where(F.col("low") < F.col("high")).select("node", F.array("low", "other.doc_id").alias("centres"))
-    pairs = (
-        nodes.join(centres, "node")
-        .select("doc_id", F.explode("centres").alias("other"))
-        .where(F.col("doc_id") != F.col("other"))
-        .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"))
-        .distinct()
-    )
-    alike = stored(
-        pairs.join(signatures, "doc_id")
-        .join(signatures.toDF("other", "other_signature"), "other")
-        .mapInArrow(_alike, "doc_id long, other long")
+    centres = nodes.groupBy("node").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("high")).where(F.col("other") < F.col("high")).drop("high")
+    neighbours = stored(nodes.join(centres, "node").where(F.col("doc_id") != F.col("other")).select("doc_id", "other").distinct())
+    near = stored(groups(neighbours).withColumnRenamed("id", "doc_id").join(signatures.select("doc_id", "size"), "doc_id"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_GRAMS)).cast("int")
+    dealt = near.join(near.groupBy("group").agg(blocks.alias("blocks")), "group").select(
+        "doc_id", "group", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")
     )
-    asked = broadcast_if_small(stored(alike.select("doc_id").union(alike.select("other")).distinct()), 16)
-    sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(_gram_sets, "doc_id long, grams array<long>").withColumn("grams", F.array_distinct("grams")))
-    common = F.size(F.array_intersect("grams", "other_grams"))
     links = stored(
-        alike.join(sets, "doc_id")
-        .join(sets.toDF("other", "other_grams"), "other")
-        .where(common >= SIMILARITY * (F.size("grams") + F.size("other_grams") - common))
-        .select("doc_id", "other")
+        texts.join(broadcast_if_small(stored(dealt), 32), "doc_id")
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "text", "group", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+        .groupBy("group", "low", "high")
+        .applyInArrow(_linked, "doc_id long, other long, n_links long")
     )
-    counts = links.select("doc_id").union(links.select("other")).groupBy(F.col("doc_id").alias("class_id")).agg(F.count("*").alias("n_links"))
+    counts = links.groupBy(F.col("doc_id").alias("class_id")).agg(F.sum("n_links").alias("n_links"))
     named = groups(links).withColumnRenamed("id", "class_id").join(counts, "class_id")
     found = members.join(named, "class_id", "left").select("doc_id", F.coalesce("group", "class_id").alias("group_id"), "n_copies", "n_links")
     return documents.select("doc_id").join(found, "doc_id", "left").select(

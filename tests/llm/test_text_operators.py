@@ -228,6 +228,20 @@ def test_near_copies_equal_brute_force(spark):
     assert all(group[i] == group[g] for i, g in found.items())  # nothing is joined without a link
 
 
+@pytest.mark.parametrize("block", [500, 20])
+def test_links_within_a_large_group_are_all_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    source = random.Random(10)
+    vocabulary = [f"{a}{b}" for a in WORDS for b in WORDS]
+    base = [source.choice(vocabulary) for _ in range(200)]
+    rows = [(i, " ".join(edited(source, base, source.choice([1, 1, 2, 3])))) for i in range(150)]
+    grams = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in (text.split() for _, text in rows)]
+    expected = {i: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in grams) for i, a in enumerate(grams)}
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert len({*map(frozenset, grams)}) == 150 and 0 < min(expected.values()) < max(expected.values())
+    assert {r.doc_id: r.n_links for r in found} == expected and {r.group_id for r in found} == {0}
+
+
 def test_leaks_of_edited_items():
     source = random.Random(9)
     vocabulary = [f"{a}{b}" for a in WORDS for b in WORDS]
