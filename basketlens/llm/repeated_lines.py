@@ -12,9 +12,9 @@ The edit distance of each match is verified on the words.
 Before that, lines that share neither their first nor their last half with
 any other line are set aside: one edit leaves one half intact.
 
-Lines of fewer than ``SHORT`` words stay, as they repeat by chance, and lines
-of fewer than ``EDITED`` words must be equal to repeat. A null text stays null;
-a text whose lines are all repeats becomes empty.
+Lines of fewer than ``EDITED`` words, among them lines in scripts that put no
+spaces between words, must have equal words to repeat. Lines without a word
+stay. A null text stays null; a text whose lines are all repeats becomes empty.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from basketlens.llm.shared import broadcast_if_small, stored, stored_table
 from basketlens.llm.words import mixed, powers, word_hashes
 
-SHORT = 4
 EDITED = 10
 _BASE = 0xA24BAED4963EE407 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -66,17 +65,17 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, number of words, key (a hash of all words) and halves of every line that can repeat.
+    """Place, number of words, key (a hash of all words) and halves of every line that has a word.
 
     The halves are hashes of a line's first and last half, as a line of its
-    length and one of a word less are cut.
+    length and one of a word less are cut; lines too short for an edit have none.
     """
     for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
         lines, owner, begins = _split(batch.column("text"))
         found = Lines(lines)
         start, stop = found.offsets[:-1], found.offsets[1:]
         sizes = stop - start
-        rows = np.flatnonzero(sizes >= SHORT)
+        rows = np.flatnonzero(sizes > 0)
         start, stop, words = start[rows], stop[rows], sizes[rows]
         halves = []
         for shorter in (0, 1):
@@ -85,7 +84,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             halves.append(mixed(found.run(start, start + first) + size.astype(np.uint64)))
             halves.append(mixed(found.run(stop - (size - first), stop) + ~size.astype(np.uint64)))
         keys = mixed(found.run(start, stop) + words.astype(np.uint64))
-        columns = [pa.array(np.arange(len(owner))[rows] - begins[owner[rows]]), pa.array(words), *(pa.array(h.view(np.int64)) for h in (keys, *halves))]
+        columns = [pa.array(np.arange(len(owner))[rows] - begins[owner[rows]]), pa.array(words), pa.array(keys.view(np.int64)), *(pa.array(h.view(np.int64), mask=words < EDITED) for h in halves)]
         names = ["doc_id", "place", "words", "key", "half0", "half1", "half2", "half3"]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner[rows])), *columns], names)
 

@@ -135,7 +135,7 @@ def test_repeated_lines_equal_brute_force(spark):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            repeats = len(words) >= 4 and any(words == s or (min(len(words), len(s)) >= 10 and distance(words, s) <= 1) for s in seen)
+            repeats = words and any(words == s or (min(len(words), len(s)) >= 10 and distance(words, s) <= 1) for s in seen)
             kept += [] if repeats else [line]
             seen.append(words)
         expected[doc_id] = "\n".join(kept)
@@ -143,6 +143,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    rows = [(1, "All rights reserved.\n版权所有,翻印必究\n---\nYes"), (2, "all rights reserved\nNew\n---\n版权所有,翻印必究"), (3, "yes!\n\nสวัสดี"), (4, "สวัสดี")]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {1: (rows[0][1], 0), 2: ("New\n---", 2), 3: ("\nสวัสดี", 1), 4: ("", 1)}
+
+
 def test_languages_on_held_out_rows(spark):
     source = random.Random(5)
     parts = {"aa": ["ka", "mo", "ti", "ra"], "bb": ["sch", "ung", "ein", "ver"], "cc": ["é", "eau", "ois", "que"]}
