@@ -9,7 +9,8 @@ minimum cut then separates the article from menus, headers, footers, sidebars,
 notices, adverts, forms and comments.
 
 Null and empty pages give an empty text. Unclosed tags, comments and scripts
-are read as browsers do, to the end of the page at most. Pages are read whole.
+are read as browsers do, to the end of the page at most; an svg or math element
+closed in its own tag is empty. Pages are read whole.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ LABELLED_BLOCKS = [
 TIE = 0.5
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + HIDDEN + r")\b[^>]*+(?:>.*?(?:</(?P=hidden)\s*+>|\Z)|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(?P<hidden>" + HIDDEN + r")(?=[\s/>]|\Z)[^>]*+(?:>.*?(?:</(?P=hidden)\s*+>|\Z)|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<given>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+(?:>|\Z)|(?P<text>[^<]++|<)",
     re.IGNORECASE | re.DOTALL,
 )

@@ -102,6 +102,14 @@ def test_page_text():
     assert found == "A title\nFirst & bold text of the article.\nYes.\nLast paragraph, with a link inside."
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon></svg-icon>", "<button-group>", "<svg class=a/>", "<svg/>", '<math title="a > b" />'])
+def test_page_text_goes_on_after_elements_without_hidden_text(tag):
+    page = f"<main><p>The first paragraph.</p>{tag}<p>The second paragraph.</p></main>"
+    assert page_text.main_text(page, page_text.train_prices()) == "The first paragraph.\nThe second paragraph."
+    hidden = page.replace(tag, '<svg title="a/>b"><text>Drawn</text></svg>')
+    assert page_text.main_text(hidden, page_text.train_prices()) == "The first paragraph.\nThe second paragraph."
+
+
 def test_minimum_cut():
     source = random.Random(3)
     for _ in range(200):
