@@ -11,8 +11,8 @@ walks is raised until items with as many random edits as allowed are found
 with the target recall.
 
 A match has at most ``EDITS`` edits per word of the item. Items of fewer than
-``LEAST_WORDS`` words, which turn up anywhere by chance, and null items are not
-searched. Case and punctuation do not count. Benchmarks of any size are
+``LEAST_WORDS`` words are found where all their words stand unchanged. Null
+items and those without a word are not searched. Case and punctuation do not count. Benchmarks of any size are
 searched in blocks of items.
 """
 
@@ -48,7 +48,8 @@ class Items:
     """A block of benchmark items: their ids and words, and the keys of each walk in ascending order.
 
     hints[walk][n] marks the low bits of all keys after n samples, so that most
-    words of a text are given up after one or two steps.
+    words of a text are given up after one or two steps. short has the items of
+    few words, by their number and a hash of all; their ids follow the others.
     """
 
     ids: list
@@ -57,6 +58,7 @@ class Items:
     owners: list[np.ndarray]
     offsets: list[np.ndarray]
     hints: list[list[np.ndarray]]
+    short: dict[int, dict[int, list[int]]]
 
 
 def walk(words: np.ndarray, starts: np.ndarray, number: int, hints: list[np.ndarray] | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -81,11 +83,25 @@ def _padded(words: np.ndarray) -> np.ndarray:
     return np.concatenate((words, np.zeros(STEPS + 1, np.uint64)))
 
 
+def _runs(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the n words from each word on that has as many."""
+    size = max(len(words) - n + 1, 0)
+    keys = np.zeros(size, np.uint64)
+    for k in range(n):
+        keys = mixed(keys + words[k : k + size])
+    return keys
+
+
 def index_items(ids: list, texts: list[str | None], recall: float = RECALL) -> Items:
     """Keys of the items for as many walks as the target recall takes."""
     hashes, bounds = word_hashes(pc.utf8_lower(pa.array([t or "" for t in texts], pa.string())))
     kept = [i for i in range(len(ids)) if bounds[i + 1] - bounds[i] >= LEAST_WORDS]
-    items = Items([ids[i] for i in kept], [hashes[bounds[i] : bounds[i + 1]] for i in kept], [], [], [], [])
+    items = Items([ids[i] for i in kept], [hashes[bounds[i] : bounds[i + 1]] for i in kept], [], [], [], [], {})
+    for i in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < LEAST_WORDS)):
+        n = int(bounds[i + 1] - bounds[i])
+        key = int(_runs(hashes[bounds[i] : bounds[i + 1]], n)[0])
+        items.short.setdefault(n, {}).setdefault(key, []).append(len(items.ids))
+        items.ids.append(ids[i])
     random = np.random.default_rng(17)
     edited = []
     for i in random.permutation(len(kept))[:500]:
@@ -138,13 +154,25 @@ def best_fit(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return row.min(axis=1)
 
 
+def _short_items(items: Items, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]]:
+    """Text, item and 0 for every item of few words whose words all stand in a text."""
+    found = set()
+    for n, owners in items.short.items():
+        keys = _runs(words, n)
+        starts = np.flatnonzero(np.isin(keys, np.fromiter(owners, np.uint64, len(owners))))
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        inside = starts + n <= bounds[text + 1]
+        found |= {(t, item, 0) for t, key in set(zip(text[inside].tolist(), keys[starts[inside]].tolist())) for item in owners[key]}
+    return sorted(found)
+
+
 def find_items(items: Items, texts: pa.Array) -> list[tuple[int, int, int]]:
     """Text, item and edit distance of every item found in every text."""
     hashes, bounds = word_hashes(pc.utf8_lower(pc.fill_null(texts, "")))
-    words = _padded(hashes)
+    words, short = _padded(hashes), _short_items(items, hashes, bounds)
     found = [_hits(items, number, words) for number in range(len(items.keys))]
     if not found:
-        return []
+        return short
     begin, owner, where = (np.concatenate(column) for column in zip(*found))
     text = np.searchsorted(bounds, where, side="right") - 1
     # Windows of one item that begin close together are verified as one.
@@ -163,7 +191,7 @@ def find_items(items: Items, texts: pa.Array) -> list[tuple[int, int, int]]:
                 if distance <= allowed:
                     pair = int(part[row, 1]), int(item)
                     best[pair] = min(distance, best.get(pair, distance))
-    return [(text, item, int(distance)) for (text, item), distance in best.items()]
+    return short + [(text, item, int(distance)) for (text, item), distance in best.items()]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

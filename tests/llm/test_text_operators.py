@@ -269,3 +269,9 @@ def test_leaks_of_edited_items():
     found = benchmark_leaks.find_items(index, pa.array([*texts, None, ""]))
     hits = {(text, item) for text, item, _ in found}
     assert sum((i, i % 100) in hits for i in range(200)) >= 190 and all(text < 200 for text, _ in hits)
+
+
+def test_leaks_of_short_items():
+    index = benchmark_leaks.index_items([7, 8, 9, 10, 11], ["Who wrote it?", "谁写的?", "who wrote IT", "...", None])
+    found = benchmark_leaks.find_items(index, pa.array(["They ask: who wrote it, and when?", "Who wrote", "it. 谁写的?", None, "Who wrote this"]))
+    assert sorted((text, index.ids[item], edits) for text, item, edits in found) == [(0, 7, 0), (0, 9, 0), (2, 8, 0)]
