@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm import benchmark_leaks, context_trees, language_net, near_copies, page_text, personal_data, repeated_lines, top_products, word_bpe
+from basketlens.llm import benchmark_leaks, context_trees, language_net, near_copies, page_text, personal_data, phrases, proof_trees, repeated_lines, sequence_packing, top_products, word_bpe
 from basketlens.llm.shared import read_table
 
 
@@ -81,3 +82,30 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, whole or slightly changed."""
     return benchmark_leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds for a copy in which a third of the texts were lower-cased."""
+    documents = read_table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    digests = documents.select("doc_id", "lang", proof_trees.row_digest(*fields, "text").alias("leaf"), proof_trees.row_digest(*fields, changed).alias("copy"))
+    proven = proof_trees.prove_rows(digests, "lang", "doc_id")
+    checked = proven.select("doc_id", "leaf", "subroot", "root", proof_trees.siblings_digest(F.col("proof")).alias("proof_sha256"), proof_trees.folded(F.col("copy"), F.col("proof")).alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_documents(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """The place of every document's pieces in training sequences of 1024 tokens."""
+    file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = sequence_packing.token_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), file)
+    placed = sequence_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, folder: str, most: int = 2000) -> DataFrame:
+    """The phrases of each language that bind their words most strongly, the strongest first."""
+    found = phrases.collocations(phrases.count_phrases(read_table(spark, folder, "documents")))
+    strongest = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    ranked = found.withColumn("rank", strongest.cast("long")).where(F.col("rank") <= most)
+    return ranked.select(F.col("group").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
