@@ -21,6 +21,7 @@ An empty table gives no phrases.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
@@ -112,12 +113,13 @@ def count_phrases(texts: DataFrame, text: str = "text", group: str = "lang", lea
     counting = spark.createDataFrame([], "phrase long, since int, n long")
     found, last_news = [], 0
     for scan in count(1):
-        table = spark.sparkContext.broadcast(reached)
+        table = spark.sparkContext.broadcast(zlib.compress(reached, 1))
 
         def tally(batches: Iterator[pa.RecordBatch], scan: int = scan, table=table) -> Iterator[pa.RecordBatch]:
+            scans = np.frombuffer(zlib.decompress(table.value), np.uint8)
             for part in _parts(batches, longest):
                 for n in range(longest + 1):
-                    begins, since = part.of(n, table.value)
+                    begins, since = part.of(n, scans)
                     active = (since.astype(np.int64) < scan) & (scan <= since.astype(np.int64) + SHARDS)
                     hashes, first, times = np.unique(part.hashes[n][begins[active]], return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(since[active][first].astype(np.int32)), pa.array(times)], ["phrase", "since", "n"])
@@ -125,6 +127,7 @@ def count_phrases(texts: DataFrame, text: str = "text", group: str = "lang", lea
         fresh = shards[(scan - 1) % SHARDS].select("code", "text").mapInArrow(tally, "phrase long, since int, n long")
         both = counting.withColumn("before", F.col("n")).unionByName(fresh.withColumn("before", F.lit(0).cast("long")))
         counted = stored(both.groupBy("phrase", "since").agg(F.sum("n").alias("n"), F.sum("before").alias("before")))
+        table.destroy()
         news = counted.where((F.col("n") >= least) & (F.col("before") < least))
         places = news.select(F.shiftrightunsigned("phrase", 64 - PLACES_BITS).cast("int").alias("place")).distinct()
         new = places.toArrow()["place"].to_numpy()  # at most 1 << PLACES_BITS numbers
@@ -141,13 +144,14 @@ def count_phrases(texts: DataFrame, text: str = "text", group: str = "lang", lea
 
 def _spelled(shards: list[DataFrame], found: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
     """The words of the phrases found, from their places in the texts."""
-    table = found.sparkSession.sparkContext.broadcast(reached)
+    table = found.sparkSession.sparkContext.broadcast(zlib.compress(reached, 1))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scans = np.frombuffer(zlib.decompress(table.value), np.uint8)
         for part in _parts(batches, longest):
             for n in range(longest + 1):
-                begins, _ = part.of(n, table.value)
-                begins = begins[table.value[place(part.hashes[n][begins])] != NOT_YET]
+                begins, _ = part.of(n, scans)
+                begins = begins[scans[place(part.hashes[n][begins])] != NOT_YET]
                 hashes, first = np.unique(part.hashes[n][begins], return_index=True)
                 begins = begins[first]
                 columns = [pa.array(hashes.view(np.int64)), pa.array(part.group[begins]), pa.array(np.full(len(begins), n, np.int32)), part.spelled(begins, n)]
