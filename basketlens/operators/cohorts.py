@@ -93,6 +93,29 @@ def cohort_lifetime_revenue_by_city(orders: DataFrame, cities: DataFrame,
     return _cells(with_city, ["city", "initial_join", "month_year"], WEIGHT_ORDER)
 
 
+def cohort_revenue_cube(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Lifetime revenue per order month by joining cohort, delivery city and signup channel, with every subtotal.
+
+    ``accounts`` has ``user_id, city, channel``; a missing value, account or
+    ``user_id`` reads ``unknown``. A null ``initial_join``, ``city`` or
+    ``channel`` stands for all of them together. ``lifetime_revenue`` is the
+    mean running revenue over the orders that have one. All three are fixed per
+    customer, so orders are first reduced to customer-months: the subtotals
+    then cost eight rows per customer-month, and customers are counted without
+    a distinct count.
+    """
+    dims = ("initial_join", "city", "channel")
+    valid = F.col("cumulative_rev").isNotNull()
+    months = _cohort_days(orders, NULLS_PROPAGATE).groupBy("user_id", "initial_join", "month_year").agg(
+        F.sum("orders").alias("orders"), F.sum(F.when(valid, F.col("orders"))).alias("known"),
+        F.sum(F.when(valid, F.col("orders") * F.col("cumulative_rev").cast("double"))).alias("revenue"))
+    rows = months.join(accounts.select("user_id", "city", "channel"), "user_id", "left").fillna("unknown", ["city", "channel"])
+    levels = [["month_year", *(d for i, d in enumerate(dims) if chosen >> i & 1)] for chosen in range(8)]
+    return rows.groupingSets(levels, "month_year", *dims).agg(
+        F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"),
+        F.try_divide(F.sum("revenue"), F.sum("known").cast("double")).alias("lifetime_revenue"))
+
+
 def cohort_matrix(cells: DataFrame) -> DataFrame:
     """Cohort-by-age grid: ``initial_join, revenue_by_age`` (ages 0..A).
 
@@ -292,3 +315,23 @@ SELECT CAST(cells.initial_join AS DATE) AS initial_join, month_diff, active_cust
        CAST(active_customers AS DOUBLE) / s.cohort_customers AS retention
 FROM cells JOIN s ON cells.initial_join = s.initial_join
 """
+
+COHORT_REVENUE_CUBE_SQL = """
+, days AS (
+  SELECT user_id, created_at, count(*) AS orders, sum(basket - discount_cost) AS net,
+         count(*) FILTER (WHERE basket IS NULL OR discount_cost IS NULL) AS nulls
+  FROM orders GROUP BY user_id, created_at
+), running AS (
+  SELECT *, min(created_at) OVER (PARTITION BY user_id) AS first_day,
+         CASE WHEN sum(nulls) OVER w = 0 THEN CAST(sum(net) OVER w AS DOUBLE) END AS cumulative_rev
+  FROM days WINDOW w AS (PARTITION BY user_id ORDER BY created_at)
+), placed AS (
+  SELECT CAST(date_trunc('month', r.created_at) AS DATE) AS month_year, CAST(date_trunc('month', first_day) AS DATE) AS initial_join,
+         coalesce(lower(trim(city)), 'unknown') AS city, coalesce(channel, 'unknown') AS channel,
+         coalesce(CAST(o.user_id AS VARCHAR), 'guest') AS customer, cumulative_rev
+  FROM orders o JOIN running r ON o.user_id IS NOT DISTINCT FROM r.user_id AND o.created_at = r.created_at
+  LEFT JOIN customer_accounts a ON a.user_id = o.user_id
+)
+SELECT month_year, initial_join, city, channel, count(*) AS orders, count(DISTINCT customer) AS customers, avg(cumulative_rev) AS lifetime_revenue
+FROM placed GROUP BY month_year, CUBE (initial_join, city, channel)
+"""

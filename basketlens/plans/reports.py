@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (
-    accounts, cohorts, discounts, forecasting, frequency, inference, profiling, segments, trends,
+    accounts, activity, cohorts, discounts, forecasting, frequency, inference, profiling, segments, trends,
 )
 from basketlens.sources import workbooks
-from basketlens.sources.accounts import account_cities
+from basketlens.sources.accounts import account_cities, normalized_city
 from basketlens.sources.exports import DEFAULT_CUTOFF, clean_orders, read_clean_orders, rejected_export_rows
 from basketlens.sources.tables import read_table
 from basketlens.streaming.state_table import run_folder
@@ -250,17 +250,17 @@ def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    orders = orders_from(spark, folder)
+    orders = stored_orders(spark, folder)
     return segments.segment_behavior(orders, segments.segment_customers(orders))
 
 
 def segment_trend(spark: SparkSession, folder: str) -> DataFrame:
-    orders = orders_from(spark, folder)
+    orders = stored_orders(spark, folder)
     return segments.segment_trend(segments.segment_behavior(orders, segments.segment_customers(orders)))
 
 
 def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    orders = orders_from(spark, folder)
+    orders = stored_orders(spark, folder)
     return segments.segment_revenue(orders, segments.segment_customers(orders))
 
 
@@ -303,7 +303,7 @@ def workbook_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
-    orders = orders_from(spark, folder)
+    orders = stored_orders(spark, folder)
     return accounts.customer_360(orders, read_table(spark, folder, "customer_accounts"),
                                  segments.segment_customers(orders))
 
@@ -332,7 +332,7 @@ def welch_t_test_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_behavior_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Segment behaviour per calendar month instead of per day."""
-    orders = orders_from(spark, folder)
+    orders = stored_orders(spark, folder)
     return segments.segment_behavior(orders, segments.segment_customers(orders), grain="month")
 
 
@@ -342,3 +342,21 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.top_customers_by_spend(orders_from(spark, folder))
+
+
+def cohort_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime revenue by cohort, delivery city and signup channel, with every subtotal."""
+    accounts_table = read_table(spark, folder, "customer_accounts").withColumn("city", normalized_city())
+    return cohorts.cohort_revenue_cube(orders_from(spark, folder), accounts_table)
+
+
+def segment_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who move between the four segments, month by month."""
+    return segments.segment_moves(stored_orders(spark, folder))
+
+
+def active_customer_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers active in both of any two months, from daily summaries that are stored first."""
+    path = f"{run_folder(spark, 'activity')}/daily_summaries"
+    activity.daily_summaries(orders_from(spark, folder)).write.parquet(path)
+    return activity.active_customer_overlap(spark.read.parquet(path))

@@ -7,15 +7,17 @@ under the session's shared checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (
-    accounts as account_ops, cohorts, discounts, forecasting, frequency, inference, profiling, quality,
+    accounts as account_ops, activity as active, cohorts, discounts, forecasting, frequency, inference, outlook, profiling, quality,
     segments, trends,
 )
 from basketlens.sources import combined, exports, merge, workbooks
-from basketlens.sources.accounts import account_cities
+from basketlens.sources.accounts import account_cities, normalized_city
 from basketlens.sources.tables import read_table
 from basketlens.streaming.state_table import run_folder
 
@@ -30,8 +32,8 @@ def load_orders_job(spark: SparkSession, folder: str, out: str, cutoff=exports.D
     return exports.read_clean_orders(spark, f"{out}/orders")
 
 
-def analysis_tables(spark: SparkSession, orders: DataFrame, accounts: DataFrame, discount_types: DataFrame) -> dict:
-    """Every result table of the analysis, computed from one clean order table."""
+def analysis_tables(spark: SparkSession, orders: DataFrame, accounts: DataFrame, discount_types: DataFrame, export: DataFrame) -> dict:
+    """Every result table of the analysis, computed from one clean order table; only restatements need the raw ``export``."""
     cities = account_cities(accounts)
     arms = discounts.customer_arms(orders)
     bands = discounts.first_day_discount_bands(orders)
@@ -102,7 +104,14 @@ def analysis_tables(spark: SparkSession, orders: DataFrame, accounts: DataFrame,
         "city_monthly_kpis": account_ops.city_monthly_kpis(orders, cities),
         "customer_360": account_ops.customer_360(orders, accounts, segs),
         "forecast_accuracy": forecasting.forecast_accuracy(forecasting.mean_model_fitted(revenue_series)),
-        "forecast_backtest": forecasting.forecast_backtest(revenue_series),
+        "forecast_backtest": forecasting.forecast_backtest(revenue_series).select(F.lit("revenue").alias("measure"), "*").union(
+            forecasting.forecast_backtest(activity).select(F.lit("activity"), "*")),
+        "forecast_by_key": forecasting.forecast_by_key(revenue_series),
+        "category_levels": discounts.category_levels(orders),
+        "revenue_restatements": trends.revenue_restatements(export),
+        "cohort_revenue_cube": cohorts.cohort_revenue_cube(orders, accounts.withColumn("city", normalized_city())),
+        "segment_moves": segments.segment_moves(orders),
+        "active_customer_overlap": active.active_customer_overlap(active.daily_summaries(orders)),
         "second_order_curve": discounts.second_order_curve(orders),
         "rfm_scores": frequency.rfm_scores(orders),
         "forecast_timeline": forecasting.forecast_timeline(revenue_series),
@@ -120,7 +129,7 @@ def run_customer_analysis(spark: SparkSession, folder: str, out: str) -> list[tu
     accounts = read_table(spark, folder, "customer_accounts")
     types = read_table(spark, folder, "discount_types")
     written = []
-    for name, df in analysis_tables(spark, orders, accounts, types).items():
+    for name, df in analysis_tables(spark, orders, accounts, types, read_table(spark, folder, "order_export")).items():
         path = f"{out}/results/{name}"
         df.write.mode("overwrite").parquet(path)
         written.append((name, path))
@@ -173,3 +182,25 @@ def order_data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.order_data_quality_report(read_table(spark, folder, "order_export"),
                                              read_table(spark, folder, "discount_types"),
                                              read_table(spark, folder, "customer_accounts"))
+
+
+def customer_outlook_job(spark: SparkSession, folder: str, horizon: int, out: str) -> DataFrame:
+    """Write the forecast for the ``horizon`` days after the latest order to
+    ``out/forecast`` and one made ``horizon`` days earlier, beside what then
+    happened, to ``out/backtest``; a rerun replaces both. Returns the backtest."""
+    orders = load_orders_job(spark, folder, out)
+    latest = orders.where(F.col("user_id").isNotNull()).agg(F.max("created_at")).first()[0] or exports.DEFAULT_CUTOFF
+    ahead = outlook.customer_outlook(orders, horizon, latest).select("user_id", "orders", "probability", "expected")
+    ahead.write.mode("overwrite").parquet(f"{out}/forecast")
+    outlook.customer_outlook(orders, horizon, latest - dt.timedelta(days=horizon)).write.mode("overwrite").parquet(f"{out}/backtest")
+    return spark.read.parquet(f"{out}/backtest")
+
+
+def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Who orders again within 30 days: the predicted chance beside what customers did."""
+    return customer_outlook_job(spark, folder, 30, run_folder(spark, "reorder_prediction")).select("user_id", "orders", "reordered", "probability")
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend of every customer within 90 days: the forecast beside what they spent."""
+    return customer_outlook_job(spark, folder, 90, run_folder(spark, "customer_value_forecast")).select("user_id", "spent", "expected")
