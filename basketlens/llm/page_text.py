@@ -8,8 +8,9 @@ tied together, more strongly the closer they lie in the document tree. The
 minimum cut then separates the article from menus, headers, footers, sidebars,
 notices, adverts, forms and comments.
 
-Null and empty pages give an empty text. Unclosed tags, comments and scripts
-are read as browsers do, to the end of the page at most; an svg or math element
+Null and empty pages give an empty text. Comments, scripts and other raw text
+that nothing closes go on to the end of the page, as in browsers; any other
+hidden element that is never closed hides nothing, and an svg or math element
 closed in its own tag is empty. Pages are read whole.
 """
 
@@ -30,8 +31,11 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|title|iframe|svg|math|select|textarea|button|object|canvas|audio|video"
+#: Elements whose content is never shown as text: those that hold no markup, and others.
+RAW = "script|style|noscript|title|iframe|textarea"
+HIDDEN = frozenset("template svg math select button object canvas audio video".split())
+#: Those that end where the next one of their kind begins.
+_NOT_NESTED = frozenset("select button".split())
 #: Elements and words in class, id or role that speak for an article.
 ARTICLE_HINTS = frozenset("article main content post entry story articlebody postbody maincontent articlecontent postcontent entrycontent text prose".split())
 #: Elements and words in class, id or role that speak against it.
@@ -54,12 +58,15 @@ LABELLED_BLOCKS = [
 #: Strength of the tie between neighbours in the same element; it halves with each level between them.
 TIE = 0.5
 
+# What follows an element's name in its tag; a quotation begins only after an equals sign.
+_GIVEN = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
-    r"|<(?P<hidden>" + HIDDEN + r")(?=[\s/>]|\Z)[^>]*+(?:>.*?(?:</(?P=hidden)\s*+>|\Z)|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<given>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+(?:>|\Z)|(?P<text>[^<]++|<)",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){_GIVEN}(?<=/)>"
+    rf"|<(?P<raw>{RAW})(?=[\s/>]|\Z){_GIVEN}(?:>.*?(?:</(?P=raw)\s*+>|\Z)|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<given>{_GIVEN})>|<[!?/][^>]*+(?:>|\Z)|(?P<text>[^<]++|<)",
     re.IGNORECASE | re.DOTALL,
 )
+_EDGES = {name: re.compile(rf"<(/?){name}(?=[\s/>]){_GIVEN}>", re.IGNORECASE) for name in HIDDEN}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _VOID = frozenset("hr".split())
 
@@ -89,6 +96,20 @@ def _hint(name: str, given: str) -> int:
     return 0 if ARTICLE_HINTS.isdisjoint(words) else 1
 
 
+def hidden_parts(page: str, name: str) -> dict[int, int]:
+    """Where each closed element of this name begins and ends."""
+    parts, begun = {}, []
+    for edge in _EDGES[name].finditer(page):
+        if edge[1]:
+            if begun:
+                parts[begun.pop()] = edge.end()
+        elif edge[0][-2] != "/" or name not in ("svg", "math"):
+            if name in _NOT_NESTED:
+                begun.clear()
+            begun.append(edge.start())
+    return parts
+
+
 def blocks(page: str) -> list[tuple[str, tuple, int, int]]:
     """Text, features, depth and parent element of each block with text, in page order."""
     out, stack, pieces = [], [("", 0, 0)], []  # open elements: name, nearest hint, number
@@ -103,7 +124,10 @@ def blocks(page: str) -> list[tuple[str, tuple, int, int]]:
             out.append((text, _features(stack[-1][1], min(1.0, linked / len(text)), words, sentence, heading), len(stack), stack[-1][2]))
         linked, pieces = 0, []
 
-    for token in _TOKEN.finditer(page):
+    hidden: dict[str, dict[int, int]] = {}
+    place = 0
+    while token := _TOKEN.match(page, place):
+        place = token.end()
         text, name = token["text"], token["name"]
         if text is not None:
             text = html.unescape(text) if "&" in text else text
@@ -113,6 +137,11 @@ def blocks(page: str) -> list[tuple[str, tuple, int, int]]:
             name = name.lower()
             if name == "a":
                 in_link = not token["close"]
+            elif name in HIDDEN:
+                if not token["close"]:
+                    if name not in hidden:
+                        hidden[name] = hidden_parts(page, name)
+                    place = hidden[name].get(token.start(), place)
             elif name == "br":
                 pieces.append(" ")
             elif name in BLOCKS:
@@ -143,19 +172,21 @@ def source_side(source: list[float], sink: list[float], ties: list[tuple[int, in
         room[a][b] = room[a].get(b, 0.0) + strength
         room[b][a] = room[b].get(a, 0.0) + strength
     tiny = 1e-9
+    stuck: set[int] = set()  # no sink can be reached from here any more
     for start in range(len(spare)):
-        while spare[start] > tiny:
+        while spare[start] > tiny and start not in stuck:
             came, queue, end = {start: start}, deque([start]), -1
             while queue and end < 0:
                 a = queue.popleft()
                 for b, free in room[a].items():
-                    if free > tiny and b not in came:
+                    if free > tiny and b not in came and b not in stuck:
                         came[b] = a
                         if spare[b] < -tiny:
                             end = b
                             break
                         queue.append(b)
             if end < 0:
+                stuck.update(came)
                 break
             path, b = [], end
             while b != start:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -110,6 +111,31 @@ def test_page_text_goes_on_after_elements_without_hidden_text(tag):
     assert page_text.main_text(hidden, page_text.train_prices()) == "The first paragraph.\nThe second paragraph."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<p title=it's>First one here.</p><p>I don't know.</p><p>Last one.</p>",
+        "<p>First one here.</p><button class=x>Menu<p>I don't know.</p><button>OK</button><p>Last one.</p>",
+        "<p>First one here.</p><canvas><p>I don't know.</p><object><object>no</object>no</object><p>Last one.</p>",
+        "<p>First one here.</p><select><option>no<select><option>no</select><p title='a > b'>I don't know.</p><a href=/x?a='b>Last one.</a>",
+    ],
+)
+def test_page_text_keeps_text_around_stray_quotes_and_unclosed_elements(page):
+    lines = page_text.main_text(f"<main>{page}</main>", page_text.train_prices()).split("\n")
+    shown = [line.removeprefix("Menu ") for line in lines if line not in ("Menu", "no")]
+    assert shown == ["First one here.", "I don't know.", "Last one."]
+
+
+def test_long_pages_take_time_in_proportion():
+    weights, seconds = page_text.train_prices(), []
+    for n in (5_000, 20_000):
+        page = "<main>" + "<p>A paragraph of the article, with some words.</p><div><a href=/x>Link</a></div><button>" * n + "</main>"
+        start = time.process_time()
+        assert page_text.main_text(page, weights).count("A paragraph") == n
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0]
+
+
 def test_minimum_cut():
     source = random.Random(3)
     for _ in range(200):
