@@ -107,7 +107,7 @@ def analysis_tables(spark: SparkSession, orders: DataFrame, accounts: DataFrame,
         "forecast_backtest": forecasting.forecast_backtest(revenue_series).select(F.lit("revenue").alias("measure"), "*").union(
             forecasting.forecast_backtest(activity).select(F.lit("activity"), "*")),
         "forecast_by_key": forecasting.forecast_by_key(revenue_series),
-        "category_levels": discounts.category_levels(orders),
+        "category_levels": discounts.category_levels(export),
         "revenue_restatements": trends.revenue_restatements(export),
         "cohort_revenue_cube": cohorts.cohort_revenue_cube(orders, accounts.withColumn("city", normalized_city())),
         "segment_moves": segments.segment_moves(orders),
