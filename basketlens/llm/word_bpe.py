@@ -16,6 +16,8 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -24,6 +26,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 _WORD_END = "\ue000"
 _CACHED_WORDS = 400_000
@@ -41,6 +44,20 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in set(shown) else chr(next(hidden)) for b in range(256)]
 
 
+@cache
+def newer_letters() -> tuple[frozenset[str], dict[int, str]]:
+    """Where the splitting library's Unicode is newer than that of the tokenizers library.
+
+    The characters that only the former takes for letters or digits; and those, unknown to Python, that have a lower case.
+    """
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    recent = [c for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn"]
+    split = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]"), "isolated")
+    known = {piece for piece, _ in split.pre_tokenize_str("\n" + "\n".join(recent) + "\n")}
+    lower = normalizers.Lowercase().normalize_str
+    return frozenset(recent) - known, {ord(c): lower(c) for c in recent if lower(c) != c.lower()}
+
+
 class Vocabulary:
     """Tokens, merges and split pattern of one vocabulary file's content."""
 
@@ -76,18 +93,27 @@ class Vocabulary:
             self.longest[t[:2]] = max(len(t), self.longest.get(t[:2], 0))
 
     def merged(self, word: str) -> list[int]:
-        """The exact encoding: always merge the pair that was learned first."""
+        """The exact encoding: always merge the pair that was learned first, the leftmost of equal ones.
+
+        Pairs wait in a heap; a pair whose parts have changed meanwhile is passed over.
+        """
         parts = list(word[:-2]) + [word[-2:]] if word[-1] == _WORD_END else list(word)
-        step_of = self.merges.get
-        steps = [step_of(pair, _FAR) for pair in zip(parts, parts[1:])]
-        while steps and (step := min(steps)) != _FAR:
-            at = steps.index(step)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del steps[at]
-            if at:
-                steps[at - 1] = step_of((parts[at - 1], parts[at]), _FAR)
-            if at < len(steps):
-                steps[at] = step_of((parts[at], parts[at + 1]), _FAR)
+        n, step_of = len(parts), self.merges.get
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting = [(step, i) for i, pair in enumerate(zip(parts, parts[1:])) if (step := step_of(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            step, i = heappop(waiting)
+            j = after[i]
+            if j >= n or parts[i] is None or step_of((parts[i], parts[j])) != step:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], None
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0 and b < n and (step := step_of((parts[a], parts[b]))) is not None:
+                    heappush(waiting, (step, a))
         return [self.ids[p] for p in parts if p in self.ids]
 
     def guessed(self, word: str) -> list[int]:
@@ -146,7 +172,14 @@ class Encoder:
         self.vocabulary = vocabulary
         self.forget()
         self.letters = byte_letters()
-        self.split = regex.compile(vocabulary.pattern.replace(r"\s", r"\p{White_Space}")).findall
+        pattern = vocabulary.pattern.replace(r"\s", r"\p{White_Space}")
+        self.split = regex.compile(pattern).findall
+        newer, self.lower = newer_letters()
+        self.uncertain = newer.union(map(chr, self.lower))
+        others = "".join(map(regex.escape, sorted(newer)))
+        for kind in (r"\p{L}", r"\p{N}") if others else ():
+            pattern = pattern.replace(kind, f"[{kind}--[{others}]]")
+        self.careful_split = regex.compile(pattern, regex.V1).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.added)) + ")") if vocabulary.added else None
         self.hint = min((t[:2] for t in vocabulary.added), default="")
 
@@ -162,7 +195,10 @@ class Encoder:
 
     def words(self, text: str) -> list[str]:
         text = text if unicodedata.is_normalized("NFC", text) else unicodedata.normalize("NFC", text)
-        return self.split(text.replace("Σ", "σ").lower())  # each letter by itself, so no final sigma
+        lower = text.replace("Σ", "σ").lower()  # each letter by itself, so no final sigma
+        if text.isascii() or self.uncertain.isdisjoint(text):
+            return self.split(lower)
+        return self.careful_split(lower.translate(self.lower))
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         added, split = self.vocabulary.added, []

@@ -92,6 +92,24 @@ def test_tokens_equal_the_library(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_like_the_library():
+    encoder, library = word_bpe.Encoder(word_bpe.Vocabulary(open(VOCABULARY, encoding="utf-8").read())), Tokenizer.from_file(VOCABULARY)
+    characters = [chr(c) for c in [*range(1, 0xD800), *range(0xE000, 0x110000, 7)]]
+    for i in range(0, len(characters), 5000):
+        texts = [f"a{c}1 {c}{c}" for c in characters[i : i + 5000]]
+        assert encoder.encode(texts).to_pylist() == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_word_of_many_letters_takes_seconds():
+    source, library = random.Random(12), Tokenizer.from_file(VOCABULARY)
+    encoder = word_bpe.Encoder(word_bpe.Vocabulary(open(VOCABULARY, encoding="utf-8").read()))
+    word = "".join(source.choice("acgt") for _ in range(400_000))
+    assert encoder.encode([word[:20_000]]).to_pylist() == [library.encode(word[:20_000], add_special_tokens=False).ids]
+    start = time.process_time()
+    encoder.encode([word])
+    assert time.process_time() - start < 30
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="has-menu"><nav><a href=/a>Home</a><a href=/b>News</a></nav>
 <div class="cookie-notice">We use cookies.</div><main><h1>A  title</h1><p>First &amp; <b>bold</b>
 text of the article.<p>Yes.</p><aside>Related things to read.</aside><p>Last paragraph, with <a href="/x">a link</a> inside.</p>
