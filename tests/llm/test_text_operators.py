@@ -319,3 +319,25 @@ def test_leaks_of_short_items():
     index = benchmark_leaks.index_items([7, 8, 9, 10, 11], ["Who wrote it?", "谁写的?", "who wrote IT", "...", None])
     found = benchmark_leaks.find_items(index, pa.array(["They ask: who wrote it, and when?", "Who wrote", "it. 谁写的?", None, "Who wrote this"]))
     assert sorted((text, index.ids[item], edits) for text, item, edits in found) == [(0, 7, 0), (0, 9, 0), (2, 8, 0)]
+
+
+def test_leaks_of_every_length_in_one_benchmark():
+    source = random.Random(13)
+    vocabulary = [f"{a}{b}" for a in WORDS for b in WORDS]
+    lengths = [5, 6, 7, 8, 10, 14, 15, 20, 30] * 8 + [60] * 400
+    items = [[source.choice(vocabulary) for _ in range(n)] for n in lengths]
+    index = benchmark_leaks.index_items([*range(len(items))], [*map(" ".join, items)])
+    for n in sorted(set(lengths)):
+        own = [i for i, m in enumerate(lengths) if m == n][:8] * 12
+        texts = [" ".join([*source.choices(vocabulary, k=40), *edited(source, items[i], n // 5), *source.choices(vocabulary, k=40)]) for i in own]
+        hits = {(text, item) for text, item, _ in benchmark_leaks.find_items(index, pa.array(texts))}
+        found = sum((text, i) in hits for text, i in enumerate(own))
+        assert found == len(own) if n < 15 else found >= 0.95 * len(own), n
+
+
+def test_find_leaks_in_tables(spark):
+    texts = [(1, "Before it: One two three four five six, seven eight. After"), (2, None), (3, ""), (4, "one two three FOUR changed six seven eight"), (4, "nothing")]
+    documents = spark.createDataFrame(texts, DOCUMENTS).withColumn("edits", F.lit("given"))
+    benchmark = spark.createDataFrame([(7, "one two three four five six seven eight"), (8, None), (9, "")], "item_id long, text string")
+    assert {tuple(r) for r in benchmark_leaks.find_leaks(documents, benchmark).collect()} == {(1, 7, 0), (4, 7, 1)}
+    assert benchmark_leaks.find_leaks(documents, benchmark.limit(0)).count() == benchmark_leaks.find_leaks(documents.limit(0), benchmark).count() == 0
