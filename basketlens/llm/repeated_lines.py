@@ -165,14 +165,16 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """documents (with a doc_id of its own per row) without repeated lines in text; adds n_removed."""
     columns = "doc_id long, place long, words long, key long, half0 long, half1 long, half2 long, half3 long"
     lines = stored_table(documents.select("doc_id", "text").mapInArrow(_describe, columns), "line_keys").withColumn("at", _at())
-    firsts = lines.groupBy("key").agg(F.min("at").alias("first"))
+    firsts = stored(lines.groupBy("key").agg(F.min("at").alias("first")))  # Spark splits the join of a very common line only if this is no aggregate
     marked = stored_table(lines.join(firsts, "key").withColumn("repeated", F.col("at") != F.col("first")).drop("first"), "marked_lines")
     edited = stored(_edited(documents, marked.where(~F.col("repeated"))))
     # Only the first line of a key can be an edited one: its copies are repeats anyway.
     first_edited = marked.where(~F.col("repeated")).join(broadcast_if_small(edited, 32), "at", "left_semi")
     removed = marked.where("repeated").select("doc_id", "place").union(first_edited.select("doc_id", "place"))
-    by_text = removed.groupBy(F.col("doc_id").alias("removed_from")).agg(F.collect_set(F.col("place").cast("int")).alias("removed"))  # places within one text
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
-    columns = [F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "n_removed"]
-    joined = documents.join(broadcast_if_small(stored(by_text), 64), F.col("doc_id") == F.col("removed_from"), "left")
-    return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    by_text = removed.groupBy("doc_id").agg(F.collect_set(F.col("place").cast("int")).alias("places"))  # places within one text
+    given, lost = documents.alias("given"), broadcast_if_small(stored(by_text), 64).alias("lost")
+    kept = F.array_join(F.filter(F.split("given.text", "\n"), lambda line, i: ~F.array_contains("lost.places", i)), "\n")
+    text = F.when(F.col("lost.places").isNull(), F.col("given.text")).otherwise(kept).alias("text")
+    columns = [text if c == "text" else F.col(f"given.`{c}`") for c in documents.columns if c != "n_removed"]
+    joined = given.join(lost, F.col("given.doc_id") == F.col("lost.doc_id"), "left")
+    return joined.select(*columns, F.coalesce(F.size("lost.places"), F.lit(0)).alias("n_removed"))

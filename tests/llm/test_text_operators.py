@@ -201,6 +201,14 @@ def test_short_lines_and_lines_without_spaces_repeat(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in found} == {1: (rows[0][1], 0), 2: ("New\n---", 2), 3: ("\nสวัสดี", 1), 4: ("", 1)}
 
 
+def test_repeated_lines_with_columns_named_like_its_own(spark):
+    rows = spark.createDataFrame([(1, "Yes\nNo"), (2, "Yes\nOther")], DOCUMENTS)
+    for name in ("removed", "removed_from", "places", "key", "at", "n_removed", "my.column"):
+        rows = rows.withColumn(name, F.lit("given"))
+    found = repeated_lines.remove_repeated_lines(rows).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed, r.places, r["my.column"]) for r in found] == [("Yes\nNo", 0, "given", "given"), ("Other", 1, "given", "given")]
+
+
 def test_languages_on_held_out_rows(spark):
     source = random.Random(5)
     parts = {"aa": ["ka", "mo", "ti", "ra"], "bb": ["sch", "ung", "ein", "ver"], "cc": ["é", "eau", "ois", "que"]}
