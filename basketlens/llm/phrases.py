@@ -110,35 +110,40 @@ def count_phrases(texts: DataFrame, text: str = "text", group: str = "lang", lea
     spark = texts.sparkSession
     shards = _dealt(texts, text, group)
     reached = np.full(1 << PLACES_BITS, NOT_YET, np.uint8)
-    counting = spark.createDataFrame([], "phrase long, since int, n long")
-    found, last_news = [], 0
+    counting = spark.createDataFrame([], "phrase long, kind int, n long")
+    found, ends, last_news = [], [], 0  # no phrase goes on from the longest ones, so their places are kept apart
+    since = F.floor(F.col("kind") / (longest + 1))  # kind holds the scan from which on a phrase counts, and its words
     for scan in count(1):
         table = spark.sparkContext.broadcast(zlib.compress(reached, 1))
 
         def tally(batches: Iterator[pa.RecordBatch], scan: int = scan, table=table) -> Iterator[pa.RecordBatch]:
             scans = np.frombuffer(zlib.decompress(table.value), np.uint8)
             for part in _parts(batches, longest):
-                for n in range(longest + 1):
+                for n in range(0 if scan <= SHARDS else 2, longest + 1):
                     begins, since = part.of(n, scans)
                     active = (since.astype(np.int64) < scan) & (scan <= since.astype(np.int64) + SHARDS)
                     hashes, first, times = np.unique(part.hashes[n][begins[active]], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(since[active][first].astype(np.int32)), pa.array(times)], ["phrase", "since", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(since[active][first].astype(np.int32) * (longest + 1) + n), pa.array(times)], ["phrase", "kind", "n"])
 
-        fresh = shards[(scan - 1) % SHARDS].select("code", "text").mapInArrow(tally, "phrase long, since int, n long")
+        fresh = shards[(scan - 1) % SHARDS].select("code", "text").mapInArrow(tally, "phrase long, kind int, n long")
         both = counting.withColumn("before", F.col("n")).unionByName(fresh.withColumn("before", F.lit(0).cast("long")))
-        counted = stored(both.groupBy("phrase", "since").agg(F.sum("n").alias("n"), F.sum("before").alias("before")))
+        counted = stored(both.groupBy("phrase", "kind").agg(F.sum("n").alias("n"), F.sum("before").alias("before")))
         table.destroy()
         news = counted.where((F.col("n") >= least) & (F.col("before") < least))
-        places = news.select(F.shiftrightunsigned("phrase", 64 - PLACES_BITS).cast("int").alias("place")).distinct()
-        new = places.toArrow()["place"].to_numpy()  # at most 1 << PLACES_BITS numbers
+        at = F.shiftrightunsigned("phrase", 64 - PLACES_BITS).cast("int").alias("place")
+        places = news.groupBy(at).agg(F.min(F.col("kind") % (longest + 1)).alias("words")).toArrow()  # at most 1 << PLACES_BITS rows
+        new, shorter = places["place"].to_numpy(), places["words"].to_numpy() < longest
+        ends.append(new[~shorter])
+        new = new[shorter]
         new = new[reached[new] == NOT_YET]
         reached = reached.copy()
         reached[new] = scan
         last_news = scan if len(new) else last_news
-        found.append(counted.where((F.col("since") + SHARDS == scan) & (F.col("n") >= least)).select("phrase", "n"))
-        counting = counted.where(F.col("since") + SHARDS > scan).select("phrase", "since", "n")
+        found.append(counted.where((since + SHARDS == scan) & (F.col("n") >= least)).select("phrase", "n"))
+        counting = counted.where(since + SHARDS > scan).select("phrase", "kind", "n")
         if scan >= last_news + SHARDS:
             break
+    reached[np.concatenate(ends)] = 0
     return _spelled(shards, stored(reduce(DataFrame.unionByName, found)), reached, longest)
 
 
