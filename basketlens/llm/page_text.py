@@ -54,7 +54,7 @@ LABELLED_BLOCKS = [
     (0, 1.0, 1, 0, 0, 0), (0, 1.0, 3, 0, 0, 0), (0, 0.9, 8, 0, 0, 0), (0, 0.0, 2, 0, 0, 0), (0, 1.0, 12, 0, 0, 0), (0, 0.7, 5, 0, 0, 0),
     (-1, 1.0, 1, 0, 0, 0), (-1, 1.0, 4, 0, 0, 0), (-1, 0.0, 8, 1, 0, 0), (-1, 0.0, 40, 1, 0, 0), (-1, 0.0, 3, 0, 1, 0), (-1, 0.3, 12, 1, 0, 0),
     (-1, 0.0, 1, 0, 0, 0), (-1, 0.0, 90, 1, 0, 0), (-1, 0.0, 200, 1, 0, 0), (-1, 0.5, 20, 0, 0, 0), (-1, 0.0, 15, 0, 0, 0), (-1, 0.0, 6, 1, 1, 0),
-]
+]
 #: Strength of the tie between neighbours in the same element; it halves with each level between them.
 TIE = 0.5
 
