@@ -280,7 +280,7 @@ def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_S
                     pa.ListArray.from_arrays(pa.array(rare_offsets), pa.array(hashes[~hit])),
                 ],
                 ["doc_id", "held_out", "n_tokens", "frequent", "logs", "score", "n_bytes", "rare"],
-            )
+            )
 
     scored = stored(
         rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, frequent long, logs double, score double, n_bytes long, rare array<long>")
