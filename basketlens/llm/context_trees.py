@@ -1,17 +1,23 @@
 """Language-model scores from context-tree weighting over bytes.
 
-Each byte is eight binary decisions. For every decision a tree over the bytes
-before it (up to ``DEPTH``) holds Krichevsky-Trofimov counts, and the weighted
-mixture over all depths gives the probability, so a text's score is its code
-length. Spark counts byte runs over the whole corpus; a context stays in the
-tree when its share of the corpus is at least ``MIN_SHARE``, at any corpus
-size. A depth therefore has at most 1 / MIN_SHARE contexts, which bounds the
-model that is sent to the executors, and rarer contexts are scored by their
-nearest kept suffix.
+Each byte is eight binary decisions. Every decision has a tree of its own over
+the bytes before it (up to ``DEPTH``) with Krichevsky-Trofimov counts, and the
+weighted mixture over all depths gives the probability, so a text's score is
+its code length. A context has a node in a decision's tree once it has met the
+decision ``MIN_COUNT`` times, at any corpus size, so the model grows with the
+corpus. What rarer contexts saw is pooled in their suffix's node and scores
+contexts that the model does not know.
+
+Spark counts byte runs (a byte and the ``DEPTH`` bytes before it) over the
+corpus. Runs whose newest ``SHARED`` context bytes agree are weighed together,
+as many at a time as a task holds; only the trees' first levels, a number of
+nodes that does not depend on the corpus, are weighed in one place. Every run
+of the texts gets its probability. Tasks look up most runs in a table with room
+for ``2 ** SLOT_BITS``, which the most frequent ones fill, and the rest by a join.
 
 A word-unigram score with add-one smoothing comes along for comparison. Words
-with a share of ``FREQUENT_SHARE`` or more (again a bounded number) are looked
-up in a table that every task has, all others by a join on the word.
+with a share of ``FREQUENT_SHARE`` or more (a bounded number) are looked up in a
+table that every task has, all others by a join on the word.
 
 Null and empty texts count as a lone end of text. Repeated rows are scored
 each; an empty table gives no rows.
@@ -20,8 +26,6 @@ each; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,7 +35,10 @@ from basketlens.llm.shared import stored
 from basketlens.llm.words import SPACED_WORDS, buffers, chunks, word_hashes
 
 DEPTH = 5
-MIN_SHARE = 2.0**-16
+SHARED = 3
+MIN_COUNT = 16
+BUCKET_RUNS = 1 << 19
+SLOT_BITS = 21
 FREQUENT_SHARE = 2.0**-20
 END = 0xFF  # never part of UTF-8; stands between texts
 _PENDING = 1 << 21
@@ -61,16 +68,24 @@ def ended_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def byte_runs(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each byte with the DEPTH bytes before it, packed in one integer."""
+    """Each byte with the DEPTH bytes before it, packed in one integer; before a text there are only ENDs."""
     data, offsets = buffers(texts)
     for i, j in chunks(offsets):
         symbols = ended_bytes(data, offsets[i : j + 1])
         runs = np.zeros(len(symbols) - DEPTH, dtype=np.int64)
         for k in range(DEPTH + 1):
             runs = (runs << 8) | symbols[k : len(symbols) - DEPTH + k]
+        starts = offsets[i:j] - offsets[i] + np.arange(j - i)
+        for k in range(DEPTH):  # END has all bits set
+            starts = starts[starts + k < len(runs)]
+            runs[starts + k] |= _bits(DEPTH + 1) & ~_bits(k + 1)
         yield runs
 
 
+def _bits(n_bytes: int) -> int:
+    return (1 << 8 * n_bytes) - 1
+
+
 def count_keys(texts: DataFrame, keys_of, name: str) -> DataFrame:
     """How often each 64-bit key occurs in the column text, counted in tasks first."""
 
@@ -109,141 +124,161 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - np.log(shift)
 
 
-def _log_estimate(bits: np.ndarray) -> np.ndarray:
-    """log of the Krichevsky-Trofimov probability of zeros and ones in bits[..., 0] and bits[..., 1]."""
-    out = np.empty(bits.shape[:2])
-    for i in range(0, len(bits), 1024):
-        zeros, ones = bits[i : i + 1024, :, 0], bits[i : i + 1024, :, 1]
-        out[i : i + 1024] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return out
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """log of the Krichevsky-Trofimov probability of a sequence with these zeros and ones."""
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+
 
+def _next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
 
-def _next_one(bits: np.ndarray) -> np.ndarray:
-    return (bits[..., 1] + 0.5) / (bits.sum(axis=-1) + 1)
 
+def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in ascending order with the sums of their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
 
-def _decisions(counts: np.ndarray) -> np.ndarray:
-    """Zeros and ones of the 255 binary decisions behind each row of 256 byte counts."""
-    tree = np.zeros((len(counts), 512))
-    tree[:, 256:] = counts
-    for level in range(7, -1, -1):
-        at = 1 << level
-        tree[:, at : 2 * at] = tree[:, 2 * at : 4 * at].reshape(len(counts), at, 2).sum(axis=2)
-    return tree[:, 2:].reshape(len(counts), 255, 2)
 
+def _node(runs: np.ndarray, depth: int, level: int) -> np.ndarray:
+    """Key of the level-th decision on a run's last byte, in its context of the given depth."""
+    return (runs & (_bits(depth + 1) - 255)) | (((runs & 255) | 256) >> (8 - level))
 
-@dataclass
-class ContextTree:
-    """Flat tables with a row per context and a column per byte value.
 
-    columns: byte to column; children: the byte before a context to the start
-    of the longer context's row, 0 if there is none; scores: log10 of each next byte.
+def _nodes(runs: np.ndarray, counts: np.ndarray, depth: int, min_count: int) -> tuple[np.ndarray, ...]:
+    """Keys, zeros and ones of the nodes at a depth; at depth 0 every decision that was met has one."""
+    runs, counts = _summed(runs & _bits(depth + 1), counts)
+    ones = [np.where((runs >> (7 - level)) & 1, counts, 0.0) for level in range(8)]
+    keys, total, ones = _summed(np.concatenate([_node(runs, depth, level) for level in range(8)]), np.tile(counts, 8), np.concatenate(ones))
+    kept = total >= (min_count if depth else 1)
+    return keys[kept], (total - ones)[kept], ones[kept]
+
+
+def _weigh(levels: list[tuple[np.ndarray, ...]], first: int, longer: tuple[np.ndarray, ...] | None) -> tuple[list, tuple[np.ndarray, ...]]:
+    """What each node weighs against its longer contexts, and its estimate for contexts without a node.
+
+    levels: nodes from depth first on; longer: the parents, zeros, ones and log
+    weighted probabilities of the nodes one depth below them. Returns the same
+    four of the first level too.
     """
+    weights = []
+    for depth in range(first + len(levels) - 1, first - 1, -1):
+        keys, zeros, ones = levels[depth - first]
+        rest_zeros, rest_ones, split = zeros, ones, 0.0
+        if longer is not None:
+            at = np.searchsorted(keys, longer[0])
+            used_zeros, used_ones, split = (np.bincount(at, v, len(keys)) for v in longer[1:])
+            rest_zeros, rest_ones = zeros - used_zeros, ones - used_ones
+        own, split = _log_estimate(zeros, ones), split + _log_estimate(rest_zeros, rest_ones)
+        weights.append((1 / (1 + np.exp(np.clip(split - own, -700, 700))), _next_one(rest_zeros, rest_ones)))
+        longer = keys & _bits(depth), zeros, ones, np.logaddexp(own, split) - np.log(2)
+    return weights[::-1], longer
+
+
+def _mix(levels: list[tuple[np.ndarray, ...]], weights: list, first: int, above: tuple[np.ndarray, ...] | None) -> tuple[list, tuple[np.ndarray, ...]]:
+    """Each node's keys and probabilities of a one, mixed over all depths.
+
+    above: keys of the nodes one depth up, what their mixture has so far, and
+    the weight that is left. Returns these of the last level too.
+    """
+    found = []
+    for depth, (keys, zeros, ones), (share, rest) in zip(range(first, first + len(levels)), levels, weights):
+        mixed, left = np.zeros(len(keys)), np.ones(len(keys))
+        if above is not None:
+            at = np.searchsorted(above[0], keys & _bits(depth))
+            mixed, left = above[1][at], above[2][at]
+        mixed, left = mixed + left * share * _next_one(zeros, ones), left * (1 - share)
+        found.append((keys, mixed + left * rest))
+        above = keys, mixed, left
+    return found, above
+
+
+def _log_probabilities(runs: np.ndarray, nodes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """log10 probability of each run's last byte: every decision takes the deepest node that the model has."""
+    out = np.zeros(len(runs))
+    for level in range(8):
+        one, at = np.full(len(runs), 0.5), np.arange(len(runs))
+        for depth, (keys, ones) in enumerate(nodes):
+            wanted = _node(runs[at], depth, level)
+            place = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+            hit = keys[place] == wanted if len(keys) else np.zeros(len(at), bool)
+            at, place = at[hit], place[hit]
+            one[at] = ones[place]
+        out += np.log10(np.clip(np.where((runs >> (7 - level)) & 1, one, 1 - one), 1e-12, 1))
+    return out
 
-    columns: np.ndarray
-    children: np.ndarray
-    scores: np.ndarray
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        data, offsets = buffers(texts)
-        out = np.zeros(len(texts))
-        for i, j in chunks(offsets):
-            seen = self.columns[ended_bytes(data, offsets[i : j + 1])]
-            size = len(seen) - DEPTH
-            row = np.zeros(size, dtype=np.int32)  # of the deepest context found, in the flat tables
-            at, found = np.arange(size, dtype=np.int32), row
-            for back in range(1, DEPTH + 1):
-                found = self.children.take(found + seen[DEPTH - back : len(seen) - back].take(at))
-                deeper = np.flatnonzero(found)
-                at, found = at.take(deeper), found.take(deeper)
-                row[at] = found
-            ends = offsets[i : j + 1] - offsets[i] + np.arange(j - i + 1)
-            out[i:j] = np.add.reduceat(self.scores.take(row + seen[DEPTH:]), ends[:-1], dtype=np.float64)
-        return out
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weigh the estimates of all depths.
-
-    levels: for each depth from 0, the contexts' packed bytes in ascending
-    order and their counts of next bytes. Every context's suffix is a level up.
+
+def _slots(runs: np.ndarray, bits: int) -> np.ndarray:
+    return ((runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _longer_levels(runs: pa.Table, min_count: int) -> list[tuple[np.ndarray, ...]]:
+    trained = runs.filter(pa.compute.greater(runs["n"], 0))
+    keys, counts = trained["run"].to_numpy(), trained["n"].to_numpy().astype(float)
+    return [_nodes(keys, counts, depth, min_count) for depth in range(SHARED, DEPTH + 1)]
+
+
+def score_runs(training: DataFrame, others: DataFrame, min_count: int = MIN_COUNT, slot_bits: int = SLOT_BITS) -> DataFrame:
+    """run, score (log10 probability of its last byte), slot and n_all of every byte run in the column text.
+
+    The model learns from training alone; n_all counts a run in both tables.
     """
-    parents = [np.searchsorted(levels[d - 1][0], key & ((1 << 8 * (d - 1)) - 1)) for d, (key, _) in enumerate(levels) if d]
-    shares, others, deeper = [None] * len(levels), [None] * len(levels), None
-    for d in range(len(levels) - 1, -1, -1):  # what each context weighs against its longer ones, from the longest
-        bits = _decisions(levels[d][1])
-        own, rest, split = _log_estimate(bits), bits.copy(), np.zeros(bits.shape[:2])
-        if deeper:
-            np.subtract.at(rest, parents[d], deeper[0])
-            np.add.at(split, parents[d], deeper[1])
-        split += _log_estimate(rest)
-        shares[d] = (1 / (1 + np.exp(np.clip(split - own, -700, 700)))).astype(np.float32)
-        others[d] = _next_one(rest).astype(np.float32)
-        deeper = bits, np.logaddexp(own, split) - np.log(2)
-    deeper = None
-    total = levels[0][1][0]
-    known = np.flatnonzero(total)
-    columns = np.full(256, len(known), dtype=np.int32)
-    columns[known] = np.arange(len(known))
-    size = sum(len(key) for key, _ in levels)
-    children = np.zeros((size, len(known) + 1), dtype=np.int32)
-    scores = np.empty((size, len(known) + 1), dtype=np.float32)
-    base, mixed, left = 0, np.zeros((1, 255)), np.ones((1, 255))
-    for d, (key, _) in enumerate(levels):
-        if d:
-            mixed, left = mixed[parents[d - 1]], left[parents[d - 1]]
-            oldest = columns[(key >> (8 * (d - 1))) & 255]
-            children[base - len(levels[d - 1][0]) + parents[d - 1], oldest] = (base + np.arange(len(key))) * (len(known) + 1)
-        mixed = mixed + left * shares[d] * _next_one(_decisions(levels[d][1]))
-        left = left * (1 - shares[d])
-        one = np.clip(mixed + left * others[d], 1e-12, 1 - 1e-12)
-        path = np.zeros((len(key), 1))
-        for level in range(8):
-            p = one[:, (1 << level) - 1 : (2 << level) - 1]
-            path = np.stack((path + np.log10(1 - p), path + np.log10(p)), axis=2).reshape(len(key), -1)
-        scores[base : base + len(key), :-1] = path[:, known]
-        scores[base : base + len(key), -1] = np.delete(path, known, axis=1).min(axis=1) if len(known) < 256 else 0
-        base += len(key)
-    return ContextTree(columns, children.ravel(), scores.ravel())
-
-
-def learn_tree(texts: DataFrame, min_share: float = MIN_SHARE) -> ContextTree:
-    """The tree of the column text: all byte runs counted in Spark, frequent contexts kept."""
-    runs = stored(count_keys(texts.select("text"), byte_runs, "run"))
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    suffix = F.expr("run & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    kept = (
-        runs.select("run", "n", depth)
-        .groupBy("depth", suffix.alias("run"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("depth", F.shiftright("run", 8).alias("context"))
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct(F.col("run").bitwiseAND(255).alias("byte"), "n")).alias("next"))
-        .where(F.col("total") >= total * min_share)
-        .select("depth", "context", "next")
-        .toArrow()
-        .combine_chunks()
-    )
-    levels = []
-    for d in range(DEPTH + 1):
-        rows = kept.filter(pa.compute.equal(kept["depth"], d)).sort_by("context").combine_chunks()
-        key = rows["context"].to_numpy()
-        newer_end = np.zeros(len(key), dtype=bool)  # bytes of an earlier text say nothing about this one
-        for k in range(d - 1):
-            newer_end |= (key >> (8 * k)) & 255 == END
-        nexts = rows["next"].combine_chunks() if len(key) else pa.array([], kept.schema.field("next").type)
-        flat, counts = nexts.flatten(), np.zeros((len(key), 256))
-        row = np.repeat(np.arange(len(key)), np.diff(nexts.offsets.to_numpy()))
-        counts[row, flat.field("byte").to_numpy()] = flat.field("n").to_numpy()
-        levels.append((key[~newer_end], counts[~newer_end]))
-    if not len(levels[0][0]):
-        levels[0] = (np.zeros(1, np.int64), np.zeros((1, 256)))
-    return build_tree([level for level in levels if len(level[0])])
-
-
-def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_SHARE, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
-    """Score every text by a context tree and a word unigram learned from the rows that are not held out.
+    seen = count_keys(training.select("text"), byte_runs, "run").select("run", "n", F.col("n").alias("n_all"))
+    unseen = count_keys(others.select("text"), byte_runs, "run").select("run", F.lit(0).cast("long").alias("n"), F.col("n").alias("n_all"))
+    runs = stored(seen.union(unseen).groupBy("run").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
+    buckets = runs.count() // BUCKET_RUNS + 1
+    shared = F.col("run").bitwiseAND(_bits(SHARED + 1) - 255)
+    bucketed = runs.groupBy(F.pmod(F.xxhash64(shared), F.lit(buckets)).alias("bucket"))
+
+    def parents(bucket: pa.Table) -> pa.Table:
+        _, longer = _weigh(_longer_levels(bucket, min_count), SHARED, None)
+        return pa.table(dict(zip(("parent", "zeros", "ones", "weighted"), _summed(*longer))))
+
+    sums = bucketed.applyInArrow(parents, "parent long, zeros double, ones double, weighted double").groupBy("parent")
+    longer = sums.agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).toArrow()
+    short = runs.where("n > 0").groupBy(F.col("run").bitwiseAND(_bits(SHARED)).alias("run")).agg(F.sum("n").cast("double").alias("n")).toArrow()
+    levels = [_nodes(short["run"].to_numpy(), short["n"].to_numpy(), depth, min_count) for depth in range(SHARED)]
+    weights, _ = _weigh(levels, 0, tuple(column.to_numpy() for column in longer.columns))
+    first_levels = training.sparkSession.sparkContext.broadcast(_mix(levels, weights, 0, None))
+
+    def score(bucket: pa.Table) -> pa.Table:
+        nodes, above = first_levels.value
+        levels = _longer_levels(bucket, min_count)
+        deeper, _ = _mix(levels, _weigh(levels, SHARED, None)[0], SHARED, above)
+        keys = bucket["run"].to_numpy()
+        return pa.table({"run": keys, "score": _log_probabilities(keys, nodes + deeper).astype(np.float32), "slot": _slots(keys, slot_bits), "n_all": bucket["n_all"]})
+
+    return stored(bucketed.applyInArrow(score, "run long, score float, slot long, n_all long"))
+
+
+def frequent_runs(scores: DataFrame, slot_bits: int = SLOT_BITS) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot the most frequent of its runs (-1 if it has none), and that run's score."""
+    best = scores.groupBy("slot").agg(F.max(F.struct("n_all", "run", "score")).alias("best")).select("slot", "best.run", "best.score").toArrow()
+    runs, values = np.full(1 << slot_bits, -1, dtype=np.int64), np.zeros(1 << slot_bits, dtype=np.float32)
+    slots = best["slot"].to_numpy()
+    runs[slots], values[slots] = best["run"].to_numpy(), best["score"].to_numpy()
+    return runs, values
+
+
+def _look_up(texts: pa.Array, runs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The sum of each text's scores found in the slots, and its runs that are not there."""
+    offsets = buffers(texts)[1]
+    sums, rare, n_rare = np.zeros(len(texts)), [], np.zeros(len(texts) + 1, dtype=np.int32)
+    for (i, j), found in zip(chunks(offsets), byte_runs(texts)):
+        slots = _slots(found, len(runs).bit_length() - 1)
+        hit = runs.take(slots) == found
+        starts = offsets[i:j] - offsets[i] + np.arange(j - i)
+        sums[i:j] = np.add.reduceat(np.where(hit, values.take(slots), 0), starts, dtype=np.float64)
+        n_rare[i + 1 : j + 1] = np.add.reduceat(~hit, starts, dtype=np.int32)
+        rare.append(found[~hit])
+    return sums, pa.ListArray.from_arrays(pa.array(np.cumsum(n_rare, dtype=np.int32)), pa.array(np.concatenate(rare) if rare else np.empty(0, np.int64)))
+
+
+def score_texts(
+    documents: DataFrame, held_out: Column, min_count: int = MIN_COUNT, frequent_share: float = FREQUENT_SHARE, slot_bits: int = SLOT_BITS
+) -> DataFrame:
+    """Score every text by context trees and a word unigram learned from the rows that are not held out.
 
     documents needs doc_id and text. Returns doc_id, held_out, n_tokens,
     n_known, train_tokens, base_score, score and n_bytes.
@@ -257,12 +292,11 @@ def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_S
     train_tokens = n_words + n_texts
     norm = float(np.log10(train_tokens + n_distinct + (n_texts > 0) + 1))
     frequent = words.where(F.col("n") >= max(1.0, train_tokens * frequent_share)).toArrow().sort_by("word")
-    shipped = spark.sparkContext.broadcast(
-        (learn_tree(training, min_share), frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0))
-    )
+    runs = score_runs(training, rows.where("held_out").select("text"), min_count, slot_bits)
+    shipped = spark.sparkContext.broadcast((frequent_runs(runs, slot_bits), frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, logs = shipped.value
+        slots, known, logs = shipped.value
         for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             hashes, offsets = word_hashes(batch.column("text"), SPACED_WORDS)
             hashes = hashes.view(np.int64)
@@ -271,19 +305,20 @@ def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_S
             sums = np.concatenate(([0.0], np.cumsum(np.where(hit, logs[at], 0.0) if len(known) else np.zeros(len(hashes)))))
             hits = np.concatenate(([0], np.cumsum(hit)))
             rare_offsets = (offsets - hits[offsets]).astype(np.int32)
+            scores, rare_runs = _look_up(batch.column("text"), *slots)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), batch.column("held_out"),
                     pa.array(np.diff(offsets) + 1), pa.array(hits[offsets[1:]] - hits[offsets[:-1]]),
-                    pa.array(sums[offsets[1:]] - sums[offsets[:-1]]), pa.array(tree.score(batch.column("text"))),
+                    pa.array(sums[offsets[1:]] - sums[offsets[:-1]]), pa.array(scores),
                     pa.array(np.diff(buffers(batch.column("text"))[1])),
-                    pa.ListArray.from_arrays(pa.array(rare_offsets), pa.array(hashes[~hit])),
+                    pa.ListArray.from_arrays(pa.array(rare_offsets), pa.array(hashes[~hit])), rare_runs,
                 ],
-                ["doc_id", "held_out", "n_tokens", "frequent", "logs", "score", "n_bytes", "rare"],
+                ["doc_id", "held_out", "n_tokens", "frequent", "logs", "score", "n_bytes", "rare", "rare_runs"],
             )
 
     scored = stored(
-        rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, frequent long, logs double, score double, n_bytes long, rare array<long>")
+        rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, frequent long, logs double, score double, n_bytes long, rare array<long>, rare_runs array<long>")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = (
@@ -292,14 +327,20 @@ def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_S
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
+    rare_scores = (
+        scored.select("row", F.explode("rare_runs").alias("run"))
+        .join(runs.select("run", F.col("score").alias("run_score")), "run")
+        .groupBy("row")
+        .agg(F.sum("run_score").alias("rare_score"))
+    )
     end_known, end_log = int(n_texts > 0), float(np.log10(n_texts + 1))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rare_scores, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("frequent") + F.coalesce("rare_known", F.lit(0)) + end_known).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * norm).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
         "n_bytes",
     )

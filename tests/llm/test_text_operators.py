@@ -1,10 +1,12 @@
 """Text operators against brute force, exact round trips and held-out rows. All texts are invented for the tests."""
 
+import math
 import os
 import random
 import re
 import time
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,17 +59,72 @@ def test_odd_and_no_rows(spark, apply):
     assert apply(documents.limit(0)).count() == 0
 
 
-def test_context_tree_is_a_distribution_and_learns(spark):
+def weighted_scores(training, texts, min_count):
+    """Context-tree weighting by its definition, one dictionary entry per context and decision."""
+    end, depths = 255, range(context_trees.DEPTH + 1)
+
+    def decisions(text):
+        symbols = [end] * context_trees.DEPTH + list(text.lower().encode()) + [end]
+        for i in range(context_trees.DEPTH, len(symbols)):
+            for level in range(8):
+                yield symbols[i - context_trees.DEPTH : i], (level, symbols[i] >> (8 - level)), symbols[i] >> (7 - level) & 1
+
+    counts = defaultdict(lambda: [0, 0])
+    for text in training:
+        for context, decision, bit in decisions(text):
+            for d in depths:
+                counts[tuple(context[len(context) - d :]), decision][bit] += 1
+    nodes = {key: n for key, n in counts.items() if sum(n) >= min_count or not key[0]}
+    longer = defaultdict(list)
+    for context, decision in nodes:
+        if context:
+            longer[context[1:], decision].append((context, decision))
+
+    def log_estimate(n):
+        return math.lgamma(n[0] + 0.5) + math.lgamma(n[1] + 0.5) - math.lgamma(sum(n) + 1) - math.log(math.pi)
+
+    def rest(key):
+        return [nodes[key][bit] - sum(nodes[child][bit] for child in longer[key]) for bit in (0, 1)]
+
+    @cache
+    def weights(key):
+        own, split = log_estimate(nodes[key]), log_estimate(rest(key)) + sum(weights(child)[1] for child in longer[key])
+        return math.exp(own - np.logaddexp(own, split)), np.logaddexp(own, split) - math.log(2)
+
+    def probability(context, decision, bit):
+        mixed, left, last = 0.0, 1.0, [0, 0]
+        for d in depths:
+            key = tuple(context[len(context) - d :]), decision
+            if key not in nodes:
+                break
+            share, last = weights(key)[0], rest(key)
+            mixed += left * share * (nodes[key][bit] + 0.5) / (sum(nodes[key]) + 1)
+            left *= 1 - share
+        return mixed + left * (last[bit] + 0.5) / (sum(last) + 1)
+
+    return [sum(math.log10(probability(*d)) for d in decisions(text)) for text in texts]
+
+
+@pytest.mark.parametrize("slot_bits", [21, 6])
+def test_context_trees_equal_their_definition(spark, monkeypatch, slot_bits):
+    monkeypatch.setattr(context_trees, "BUCKET_RUNS", 100)
     source = random.Random(1)
-    rows = [(i, sentence(source, 60)) for i in range(300)]
-    documents = spark.createDataFrame(rows, DOCUMENTS)
-    tree = context_trees.learn_tree(documents.where("doc_id < 250").select("text"))
-    table = tree.scores.reshape(-1, tree.columns.max() + 1)
-    known = 10.0 ** table[:, tree.columns[np.flatnonzero(np.bincount(tree.columns, minlength=1)[tree.columns] == 1)]]
-    assert (known.sum(axis=1) <= 1 + 1e-4).all() and (known.sum(axis=1) > 0.5).all()
-    found = context_trees.score_texts(documents, F.col("doc_id") >= 250).where("held_out").collect()
-    bits = [-r.score / np.log10(2) / (r.n_bytes + 1) for r in found]
-    assert len(found) == 50 and np.mean(bits) < 1.5  # twenty equally likely words take about 0.8 bits a byte
+    texts = [sentence(source, 12) for _ in range(40)] + ["", "é Zeta", "a"]
+    found = context_trees.score_texts(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), F.col("doc_id") >= 30, 3, slot_bits=slot_bits).collect()  # few slots: most runs are joined
+    expected = weighted_scores(texts[:30], texts, 3)
+    assert len(found) == len(texts)
+    for row in found:
+        assert row.score == pytest.approx(expected[row.doc_id], rel=1e-4)
+
+
+def test_context_trees_learn_and_grow(spark):
+    source = random.Random(1)
+    documents = spark.createDataFrame([(i, sentence(source, 60)) for i in range(300)], DOCUMENTS)
+    bits = []
+    for learned in (5, 250):
+        found = context_trees.score_texts(documents.where((F.col("doc_id") < learned) | (F.col("doc_id") >= 250)), F.col("doc_id") >= 250)
+        bits.append(np.mean([-r.score / np.log10(2) / (r.n_bytes + 1) for r in found.where("held_out").collect()]))
+    assert bits[1] < 1.1 and bits[1] < bits[0]  # twenty equally likely words take about 0.8 bits a byte
 
 
 def test_unigram_score(spark):
