@@ -44,10 +44,10 @@ def customer_first_orders(orders: DataFrame) -> DataFrame:
 
 
 def customer_arms(orders: DataFrame, treated_type: int = 1) -> DataFrame:
-    """Customers in an arm: ``user_id, arm, total_orders, total_basket``."""
+    """Customers in an arm: ``user_id, arm, first_day, total_orders, total_basket``."""
     arm = (F.when(F.col("first_type") == treated_type, F.lit(ARM_TREATED))
            .when(F.col("first_type").isNull(), F.lit(ARM_CONTROL)))
-    return (customer_first_orders(orders).select("user_id", arm.alias("arm"), "total_orders", "total_basket")
+    return (customer_first_orders(orders).select("user_id", arm.alias("arm"), "first_day", "total_orders", "total_basket")
             .where(F.col("arm").isNotNull()))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (
-    accounts, activity, cohorts, discounts, forecasting, frequency, inference, profiling, segments, trends,
+    accounts, activity, cohorts, discounts, effects, forecasting, frequency, inference, profiling, segments, trends,
 )
 from basketlens.sources import workbooks
 from basketlens.sources.accounts import account_cities, normalized_city
@@ -360,3 +360,7 @@ def active_customer_overlap(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'activity')}/daily_summaries"
     activity.daily_summaries(orders_from(spark, folder)).write.parquet(path)
     return activity.active_customer_overlap(spark.read.parquet(path))
+
+
+def discount_effect_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return effects.discount_effect_interval(orders_from(spark, folder))

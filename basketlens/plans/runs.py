@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (
-    accounts as account_ops, activity as active, cohorts, discounts, forecasting, frequency, inference, outlook, profiling, quality,
-    segments, trends,
+    accounts as account_ops, activity as active, alerts, cohorts, discounts, effects, forecasting, frequency, inference, outlook,
+    profiling, quality, segments, trends,
 )
 from basketlens.sources import combined, exports, merge, workbooks
 from basketlens.sources.accounts import account_cities, normalized_city
@@ -112,6 +112,7 @@ def analysis_tables(spark: SparkSession, orders: DataFrame, accounts: DataFrame,
         "cohort_revenue_cube": cohorts.cohort_revenue_cube(orders, accounts.withColumn("city", normalized_city())),
         "segment_moves": segments.segment_moves(orders),
         "active_customer_overlap": active.active_customer_overlap(active.daily_summaries(orders)),
+        "discount_effect_interval": effects.discount_effect_interval(orders),
         "second_order_curve": discounts.second_order_curve(orders),
         "rfm_scores": frequency.rfm_scores(orders),
         "forecast_timeline": forecasting.forecast_timeline(revenue_series),
@@ -204,3 +205,9 @@ def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
 def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Net spend of every customer within 90 days: the forecast beside what they spent."""
     return customer_outlook_job(spark, folder, 90, run_folder(spark, "customer_value_forecast")).select("user_id", "spent", "expected")
+
+
+def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusual days over the order history of all sources, which is written to a fresh run folder first."""
+    orders = combine_orders_job(spark, folder, run_folder(spark, "unusual_sales_days"))
+    return alerts.unusual_sales_days(orders, read_table(spark, folder, "customer_accounts"))
