@@ -2,8 +2,8 @@
 
 Vectors are sorted by descending length and packed in blocks; the queries are
 packed too. The longest block gives every query a first threshold: its k-th
-best score so far. Every other block is then compared with the queries it can
-still matter to. In a basis rotated by the singular vectors of the data, the
+best score so far. Every other block is then compared with the packs of queries
+that its longest vector can still matter to. In a basis rotated by the singular vectors of the data, the
 first coordinates carry most of a product, and Cauchy-Schwarz bounds the rest
 by the lengths of the remainders; only pairs whose bound reaches the threshold
 are scored in full, with exact integers.
@@ -15,6 +15,7 @@ to the smaller id. A query is never its own result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -129,22 +130,31 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["query_id", "vec_id", "score"])
 
     def searched(asked: DataFrame, where: DataFrame) -> DataFrame:
-        """Every packed set of queries meets every block: the queries are copied to each block's number."""
-        numbers = [row[0] for row in where.select("block").collect()]
-        if not numbers:
-            return where.sparkSession.createDataFrame([], _FOUND)
-        copies = asked.withColumn("block", F.explode(F.array(*map(F.lit, numbers)) if len(numbers) < 100 else F.from_json(F.lit(str(numbers)), "array<long>")))
+        """Every pack of queries meets the blocks that reach it: it is copied to each one's number.
+
+        The driver sees a block's number and longest length, two numbers for ``BLOCK`` vectors.
+        """
+        known = [[row.block, row.longest] for row in where.select("block", "longest").collect()]
+        numbers = F.from_json(F.lit(json.dumps([{"block": block, "longest": longest} for block, longest in known])), "array<struct<block: long, longest: double>>")
+        reached = F.filter(numbers, lambda b: b["longest"] * (1 + 1e-9) >= F.col("reach"))
+        copies = asked.withColumn("block", F.explode(F.transform(reached, lambda b: b["block"]))).drop("reach")
         return copies.join(where, "block").drop("block").mapInArrow(search, _FOUND)
 
     asked = queries.select(F.col("block").alias("pack"), F.col("ids").alias("query_ids"), F.col("x").alias("queries"))
-    start = stored(searched(asked.withColumn("floors", F.lit(None).cast("binary")), blocks.where(F.col("block") == first)))
+    spread = asked.repartition(2 * vectors.sparkSession.sparkContext.defaultParallelism, "pack").withColumn("floors", F.lit(None).cast("binary"))
+    longest_block = F.broadcast(blocks.where(F.col("block") == first).drop("block"))  # one row of at most BLOCK vectors
+    start = stored(spread.join(longest_block, F.lit(True)).mapInArrow(search, _FOUND))
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["query_ids"], np.int64)
                 known = {f["query_id"]: f["floor"] for f in row.pop("known") or []}
-                row["floors"] = np.array([known.get(i, -np.inf) for i in ids.tolist()], dtype=np.float64).tobytes()
+                floors = np.array([known.get(i, -np.inf) for i in ids.tolist()], dtype=np.float64)
+                lengths = np.linalg.norm(np.frombuffer(row["queries"], np.int64).reshape(len(ids), size).astype(np.float64), axis=1)
+                row["floors"] = floors.tobytes()
+                # A block whose longest vector is shorter than this has nothing for any of the queries.
+                row["reach"] = float(np.where(floors > 0, floors / np.maximum(lengths, 1e-300), -1.0).min())
                 yield pa.RecordBatch.from_pylist([row])
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +171,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
         .groupBy("pack")
         .agg(F.collect_list(F.struct("query_id", "floor")).alias("known"))  # at most QUERY_BLOCK
     )
-    bounded = asked.join(per_pack, "pack", "left").mapInArrow(with_floors, "pack long, query_ids binary, queries binary, floors binary")
+    bounded = asked.join(per_pack, "pack", "left").mapInArrow(with_floors, "pack long, query_ids binary, queries binary, floors binary, reach double")
     found = start.unionByName(searched(bounded, blocks.where(F.col("block") != first)))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

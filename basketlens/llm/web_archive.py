@@ -6,8 +6,11 @@ Every response record gives two new records in the WARC 1.1 format: a
 WARC-Refers-To, so they can be stored apart from it. Record ids derive from the
 response's id, so a task that runs again writes the same records.
 
-A response without a body, or null, gives an empty text. Rows are converted one
-by one: repeated responses give repeated records.
+Chunked bodies are joined and gzip or deflate is undone before the text is read;
+a body in another encoding, without content, or null, gives an empty text. A
+response without an id gets record ids from its address, date and digest, one
+without a date the date of its HTTP headers or, failing that, 1970. Rows are
+converted one by one: repeated responses give repeated records.
 """
 
 from __future__ import annotations
@@ -16,7 +19,10 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from datetime import timezone
+from email.utils import parsedate_to_datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +31,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.page_text import blocks
 
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r?\n")
 RECORDS = "record_id string, warc_type string, refers_to string, target_uri string, content_length long, block_digest string, record string"
 
 
@@ -33,6 +40,50 @@ def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def header(headers: bytes, name: str) -> str:
+    """The value of an HTTP header in lower case, empty if it is missing."""
+    found = re.search(rb"^" + name.encode() + rb"[ \t]*:([^\r\n]*)", headers, re.IGNORECASE | re.MULTILINE)
+    return found[1].decode("latin-1").strip().lower() if found else ""
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """The payload of a chunked body; a body that was joined before is returned as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length
+        at += 2 if body[at : at + 2] == b"\r\n" else 1 if body[at : at + 1] == b"\n" else 0
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def decompressed(payload: bytes, encoding: str) -> bytes:
+    """The payload without gzip or deflate, up to the first fault; empty for other encodings."""
+    if encoding in ("", "identity"):
+        return payload
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return b""
+    for window in (47, -15):  # with a gzip or zlib header, then without
+        reader, parts = zlib.decompressobj(window), []
+        try:
+            for i in range(0, len(payload), 1 << 16):
+                parts.append(reader.decompress(payload[i : i + (1 << 16)]))
+        except zlib.error:
+            if not any(parts):
+                continue
+        return b"".join(parts)
+    return payload  # crawlers keep the header of bodies that they have decompressed
+
+
+def fetch_date(headers: bytes) -> str:
+    try:
+        return parsedate_to_datetime(header(headers, "date")).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return "1970-01-01T00:00:00Z"
+
+
 def decoded(body: bytes, headers: bytes) -> str:
     """The body as text, in the character set that the HTTP headers or the page's first bytes name."""
     named = _CHARSET.search(headers) or _CHARSET.search(body[:1024])
@@ -44,7 +95,7 @@ def decoded(body: bytes, headers: bytes) -> str:
 
 def record(kind: str, source: dict, content_type: str, content: str, extra: dict[str, str]) -> dict:
     block = content.encode()
-    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source['record_id']} {kind}')}>"
+    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source['key']} {kind}')}>"
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": record_id,
@@ -72,9 +123,13 @@ def derived(source: dict) -> list[dict]:
     """The metadata and the conversion record of one response."""
     headers, _, body = (source["content"] or b"").partition(b"\r\n\r\n")
     status, *lines = headers.decode("latin-1").split("\r\n")
+    if header(headers, "transfer-encoding").endswith("chunked"):
+        body = joined_chunks(body)
     payload = digest(body)
+    source = source | {"date": source["date"] or fetch_date(headers)}
+    source["key"] = source["record_id"] or f"{source['target_uri']} {source['date']} {payload}"
     fields = [f"http-status: {status}", *(f"http-header: {line}" for line in lines if line), f"payload-digest: {payload}", f"payload-length: {len(body)}"]
-    text = "\n".join(block[0] for block in blocks(decoded(body, headers)))
+    text = "\n".join(block[0] for block in blocks(decoded(decompressed(body, header(headers, "content-encoding")), headers)))
     return [
         record("metadata", source, "application/warc-fields", "\r\n".join(fields) + "\r\n", {}),
         record("conversion", source, "text/plain; charset=utf-8", text, {"WARC-Source-Payload-Digest": payload}),

@@ -1,10 +1,12 @@
 """Text operators against brute force, exact round trips and held-out rows. All texts are invented for the tests."""
 
+import gzip
 import math
 import os
 import random
 import re
 import time
+import zlib
 from collections import defaultdict
 from functools import cache
 
@@ -315,6 +317,17 @@ def test_top_products_equal_brute_force(spark, scale):
     assert sorted(tuple(r) for r in found) == expected
 
 
+def test_top_products_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BLOCK", 16)
+    monkeypatch.setattr(top_products, "QUERY_BLOCK", 3)
+    x = np.random.default_rng(8).integers(-9, 10, (200, 4)) * np.arange(200)[:, None] // 20
+    vectors = top_products.whole_numbers(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x.astype(float))], "vec_id long, embedding array<double>"), scale=1)
+    found = top_products.top_products(vectors, F.col("vec_id") % 20 == 0, 5)
+    expected = [(q, r, i, -s) for q in range(0, 200, 20) for r, (s, i) in enumerate(sorted((-int(x[q] @ x[i]), i) for i in range(200) if i != q)[:5], 1)]
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    assert top_products.top_products(vectors.limit(0), F.lit(True)).count() == 0
+
+
 def test_archive_records_round_trip(spark, scratch):
     message = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>Un été</p>".encode("latin-1")
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", bytearray(message)), ("<urn:uuid:2>", "http://b.example/", None, None)]
@@ -330,6 +343,27 @@ def test_archive_records_round_trip(spark, scratch):
     assert sorted(written.split("WARC/1.1\r\n")) == sorted("".join(r.record for r in found.values()).split("WARC/1.1\r\n"))
 
 
+def test_archived_bodies_are_decoded(spark):
+    page = "<p>Un été</p>".encode() * 2
+    flat = zlib.compressobj(wbits=-15)
+    bodies = {
+        "gzip": gzip.compress(page), "deflate": zlib.compress(page), "deflate ": flat.compress(page) + flat.flush(),
+        "identity": page, "gzip ": page, "br": b"\x1b\x03",
+    }
+    rows = []
+    for encoding, body in bodies.items():
+        for chunked in (False, True):
+            sent = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (body[:9], body[9:], b"") if part or not body[9:]) + b"0\r\n\r\n" if chunked else body
+            head = f"HTTP/1.1 200 OK\r\nDate: Mon, 01 Jan 2024 01:02:03 GMT\r\nContent-Encoding: {encoding}\r\n{'Transfer-Encoding: chunked' * chunked}\r\n\r\n"
+            rows.append((None, f"http://a.example/{encoding}/{chunked}", None, bytearray(head.encode().replace(b"\r\n\r\n\r\n", b"\r\n\r\n") + sent)))
+    found = web_archive.derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, date string, content binary")).collect()
+    assert len({r.record_id for r in found}) == len(found) == 2 * len(rows)
+    for r in found:
+        assert "WARC-Date: 2024-01-01T01:02:03Z" in r.record
+        if r.warc_type == "conversion":
+            assert r.record.partition("\r\n\r\n")[2].strip() == ("" if "/br/" in r.target_uri else "Un été\nUn été"), r.target_uri
+
+
 def test_near_copies_equal_brute_force(spark):
     source = random.Random(8)
     base = [sentence(source, source.choice([3, 40, 80, 150])).split() for _ in range(40)]
