@@ -122,8 +122,11 @@ def count_phrases(texts: DataFrame, text: str = "text", group: str = "lang", lea
                 for n in range(0 if scan <= SHARDS else 2, longest + 1):
                     begins, since = part.of(n, scans)
                     active = (since.astype(np.int64) < scan) & (scan <= since.astype(np.int64) + SHARDS)
-                    hashes, first, times = np.unique(part.hashes[n][begins[active]], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(since[active][first].astype(np.int32) * (longest + 1) + n), pa.array(times)], ["phrase", "kind", "n"])
+                    begins, since = begins[active], since[active]
+                    for start in np.flatnonzero(np.bincount(since)):  # a phrase has one start, so plain sorting will do
+                        hashes, times = np.unique(part.hashes[n][begins[since == start]], return_counts=True)
+                        kind = np.full(len(hashes), start * (longest + 1) + n, np.int32)
+                        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(kind), pa.array(times)], ["phrase", "kind", "n"])
 
         fresh = shards[(scan - 1) % SHARDS].select("code", "text").mapInArrow(tally, "phrase long, kind int, n long")
         both = counting.withColumn("before", F.col("n")).unionByName(fresh.withColumn("before", F.lit(0).cast("long")))
@@ -153,12 +156,16 @@ def _spelled(shards: list[DataFrame], found: DataFrame, reached: np.ndarray, lon
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scans = np.frombuffer(zlib.decompress(table.value), np.uint8)
+        latest = np.zeros(1 << PLACES_BITS, np.uint64)  # the last phrase spelled at each place, so that most are spelled once a task
+        latest[0] = 1  # no phrase of the first place, not even that of hash 0, counts as spelled
         for part in _parts(batches, longest):
             for n in range(longest + 1):
                 begins, _ = part.of(n, scans)
                 begins = begins[scans[place(part.hashes[n][begins])] != NOT_YET]
+                begins = begins[latest[place(part.hashes[n][begins])] != part.hashes[n][begins]]
                 hashes, first = np.unique(part.hashes[n][begins], return_index=True)
                 begins = begins[first]
+                latest[place(hashes)] = hashes
                 columns = [pa.array(hashes.view(np.int64)), pa.array(part.group[begins]), pa.array(np.full(len(begins), n, np.int32)), part.spelled(begins, n)]
                 yield pa.RecordBatch.from_arrays(columns, ["phrase", "code", "words", "spelling"])
 
