@@ -18,8 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.amounts import MONEY_TOTAL, NULLS_ZERO
-from basketlens.operators.customer_days import customer_days
+from basketlens.functions.amounts import MONEY_TOTAL, NULLS_ZERO, net_amount
 
 #: Past dates that the forecast is learned from.
 SNAPSHOTS = 3
@@ -29,20 +28,26 @@ STEADY = 20
 LEVELS = 64
 
 
-def customers_at(days: DataFrame, dates: list[dt.date], horizon: int) -> DataFrame:
+def customers_at(orders: DataFrame, dates: list[dt.date], horizon: int) -> DataFrame:
     """Each customer as known at each date, and what they did in the ``horizon`` days after it.
 
-    ``days`` is the customer-day table. Columns: ``at, user_id, orders, recency``
-    and ``frequency`` (the cell), ``reordered, spent``.
+    Columns: ``at, user_id, orders, recency`` and ``frequency`` (the cell),
+    ``reordered, spent``. One aggregate finds the values for all dates, so a
+    customer takes one row until their orders are summed up.
     """
-    after = F.datediff("created_at", "at")
-    seen = days.select("user_id", "created_at", "orders", "net", F.explode(F.array(*map(F.lit, dates))).alias("at")).where(after <= horizon)
-    per = seen.groupBy("at", "user_id").agg(
-        F.sum(F.when(after <= 0, F.col("orders"))).alias("orders"), F.max(F.when(after <= 0, after)).alias("last"),
-        (F.max(after) > 0).alias("reordered"), F.coalesce(F.sum(F.when(after > 0, F.col("net"))), F.lit(0)).cast(MONEY_TOTAL).alias("spent"))
-    return per.where(F.col("orders") > 0).select(
-        "at", "user_id", "orders", F.floor(F.log2(1 - F.col("last")) * 3).alias("recency"),
-        F.floor(F.log2("orders")).alias("frequency"), "reordered", "spent")
+    values = []
+    for i, at in enumerate(dates):
+        after = F.datediff("created_at", F.lit(at))
+        soon = (after > 0) & (after <= horizon)
+        values += [F.count_if(after <= 0).alias(f"orders_{i}"), F.max(F.when(after <= 0, after)).alias(f"last_{i}"),
+                   F.count_if(soon).alias(f"next_{i}"), F.sum(F.when(soon, net_amount(nulls=NULLS_ZERO))).alias(f"spent_{i}")]
+    per = orders.groupBy("user_id").agg(*values)
+    each = per.select("user_id", F.explode(F.array(*[
+        F.struct(F.lit(at).alias("at"), *[F.col(f"{c}_{i}").alias(c) for c in ("orders", "last", "next", "spent")])
+        for i, at in enumerate(dates)])).alias("_known")).select("user_id", "_known.*").where(F.col("orders") > 0)
+    return each.select(
+        "at", "user_id", "orders", F.floor(F.log2(1 - F.col("last")) * 3).alias("recency"), F.floor(F.log2("orders")).alias("frequency"),
+        (F.col("next") > 0).alias("reordered"), F.coalesce("spent", F.lit(0)).cast(MONEY_TOTAL).alias("spent"))
 
 
 def customer_outlook(orders: DataFrame, horizon: int, at: dt.date) -> DataFrame:
@@ -53,9 +58,8 @@ def customer_outlook(orders: DataFrame, horizon: int, at: dt.date) -> DataFrame:
     given orders show for those days. Guests (null ``user_id``) are left out.
     Without any past to learn from, the probability is 0.5 and the spend 0.
     """
-    days = customer_days(orders.where(F.col("user_id").isNotNull()), nulls=NULLS_ZERO)
     dates = [at - dt.timedelta(days=horizon * i) for i in range(SNAPSHOTS + 1)]
-    customers = customers_at(days, dates, horizon)
+    customers = customers_at(orders.where(F.col("user_id").isNotNull()), dates, horizon)
     past = customers.where(F.col("at") < F.lit(at))
     cells = past.groupBy("recency", "frequency").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("reordered").alias("back"), F.sum("spent").alias("spend"))

@@ -78,3 +78,13 @@ def test_segment_moves_equal_brute_force(spark):
         before = now
     assert {(r.month, r.from_segment, r.to_segment): r.customers for r in segments.segment_moves(orders).collect()} == expected
     assert segments.segment_moves(orders.limit(0)).count() == 0
+
+
+def test_outlook_sums_up_orders_before_it_looks_at_each_date(spark, capsys):
+    dates = [START + dt.timedelta(days=d) for d in (60, 30)]
+    known = outlook.customers_at(order_table(spark, [(1, 3, 5), (1, 40, 7), (2, 61, 9)]), dates, 30)
+    assert {(r["at"], r.user_id, r.orders, r.reordered, r.spent) for r in known.collect()} == {
+        (dates[0], 1, 2, False, 0), (dates[1], 1, 1, True, 7)}
+    known.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Aggregate")
