@@ -7,10 +7,10 @@ from the latest export; ties go to the larger ``source_file``, then the larger
 an order whose latest row has a bad or early date is dropped even if an older
 copy was fine.
 
-Scale: the only shuffle is one hash exchange on ``order_id``; Spark plans
-the "first row per order" window as a partial group limit before the
-exchange and a final one after it. ``order_id`` is near-unique, so the
-exchange does not skew, however hot a customer is. Columns a query does not
+Scale: the only shuffle is one hash exchange on ``order_id``, which is
+near-unique, so it does not skew, however hot a customer is. Rows are dealt
+before they are sorted: few orders repeat within one part of an export, so
+looking for the latest row there would sort the whole part for little. Columns a query does not
 use are pruned through the window down to the Parquet scan.
 """
 
@@ -43,7 +43,7 @@ def latest_export_rows(export: DataFrame) -> DataFrame:
     order nor on repeats.
     """
     latest = Window.partitionBy("order_id").orderBy(*[F.desc(c) for c in LATEST_FIRST])
-    return (export.withColumn("_latest", F.row_number().over(latest))
+    return (export.repartition("order_id").withColumn("_latest", F.row_number().over(latest))
             .where(F.col("_latest") == 1).drop("_latest"))
 
 

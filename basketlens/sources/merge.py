@@ -45,7 +45,7 @@ def merge_pending_batches(spark: SparkSession, export: DataFrame, table_path: st
     if through is None:
         return None
     latest = Window.partitionBy("exported_at", "order_id").orderBy(F.desc("source_file"), F.desc("sheet_row"))
-    upserts = (pending.where(F.col("exported_at") <= F.timestamp_micros(F.lit(through)))
+    upserts = (pending.where(F.col("exported_at") <= F.timestamp_micros(F.lit(through))).repartition("exported_at", "order_id")
                .select(*MERGED_COLUMNS, "sheet_row", F.row_number().over(latest).alias("_latest"))
                .where(F.col("_latest") == 1).drop("_latest").withColumn(BATCH_COLUMN, F.unix_micros("exported_at")))
     # Few files per export, however large one is: adaptive execution splits a large one.

@@ -57,3 +57,10 @@ def test_latest_export_wins(spark):
     both = old.unionByName(new).unionByName(new)
     assert float(latest_export_rows(both).first().basket) == 200
     assert clean_orders(both).count() == 0
+
+
+def test_export_rows_are_dealt_by_order_before_they_are_sorted(spark, capsys):
+    export = spark.createDataFrame([], "order_id long, exported_at timestamp, source_file string, sheet_row int")
+    latest_export_rows(export.unionAll(export).repartition(3)).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Sort" not in plan[plan.index("hashpartitioning(order_id"):]
