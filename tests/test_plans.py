@@ -2,10 +2,11 @@
 Python in the hot path of the core analyses."""
 
 import re
+import threading
 
 import pytest
 
-from basketlens.plans import reports
+from basketlens.plans import reports, runs
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,17 @@ def test_no_row_pair_joins(spark, folder, name):
 def test_core_analyses_stay_in_the_jvm(spark, folder, name):
     plan = _final_plan(getattr(reports, name)(spark, folder))
     assert "EvalPython" not in plan and "InPandas" not in plan
+
+
+def test_analysis_run_computes_tables_side_by_side(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # broken unless two tables are under way at once
+
+    def table():
+        both.wait()
+        return spark.range(3)
+
+    for name, value in {"load_orders_job": None, "read_table": None, "analysis_tables": {"a": table, "b": table}}.items():
+        monkeypatch.setattr(runs, name, lambda *_, value=value: value)
+    written = runs.run_customer_analysis(spark, "unused", str(tmp_path))
+    assert [(name, spark.read.parquet(path).count()) for name, path in written] == [("a", 3), ("b", 3)]
+
