@@ -20,6 +20,7 @@ An empty table gives no phrases.
 
 from __future__ import annotations
 
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,24 +34,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.shared import broadcast_if_small, shared_folder, stored
-from basketlens.llm.words import buffers, chunks, mixed, separators, word_hashes
+from basketlens.llm.words import CHUNK_BYTES, buffers, chunks, mixed, separators, word_hashes
 
 UNKNOWN = "und"
 SHARDS = 4
 PLACES_BITS = 24
 NOT_YET = 255
+#: A task that spells phrases remembers the latest one at each of these places, in 8 MB.
+LATEST_BITS = 20
 #: No phrase goes beyond one of these.
-PIECE_ENDS = "[.,;:!?\n\v\f\r]"
+PIECE_ENDS = ".,;:!?\n\v\f\r"
 _BLANKS = " \t"
 _WORDS = separators(_BLANKS.encode())
 _FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+_MARKS = bytes.maketrans((string.ascii_uppercase + PIECE_ENDS).encode(), (string.ascii_lowercase + "\n" * len(PIECE_ENDS)).encode())
+
+
+def _marked(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case and a line feed for each end of a piece; a null text is empty."""
+    data, offsets = buffers(texts)
+    changed = data[offsets[0] : offsets[-1]].tobytes().translate(_MARKS)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer((offsets - offsets[0]).tobytes()), pa.py_buffer(changed)])
+
+
 class Phrases:
     """The phrases of up to longest words that begin at each word of some texts: their hashes, by number of words."""
 
     def __init__(self, texts: pa.Array, groups: np.ndarray, longest: int):
-        pieces = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), PIECE_ENDS)
+        pieces = pc.split_pattern(_marked(texts), "\n")
         self.pieces = pieces.flatten()
         words, bounds = word_hashes(self.pieces, _WORDS)
         sizes = np.diff(bounds)
@@ -71,24 +84,24 @@ class Phrases:
 
     def spelled(self, begins: np.ndarray, n: int) -> pa.Array:
         """The phrases of n words at begins, with single spaces."""
-        if n == 0:
+        if n == 0 or not len(begins):
             return pa.array([""] * len(begins), pa.string())
         if not hasattr(self, "words"):
-            words = pc.split_pattern_regex(self.pieces, f"[{_BLANKS}]+").flatten()
+            words = pc.ascii_split_whitespace(self.pieces).flatten()  # within pieces, blanks are the only white space of ASCII
             self.words = words.filter(pc.not_equal(words, "")).cast(pa.string())
         return pc.binary_join_element_wise(*(self.words.take(pa.array(begins + k)) for k in range(n)), " ")
 
 
-def place(hashes: np.ndarray) -> np.ndarray:
-    """The place of each hash in the table of scans."""
-    return (hashes >> np.uint64(64 - PLACES_BITS)).astype(np.int64)
+def place(hashes: np.ndarray, bits: int = PLACES_BITS) -> np.ndarray:
+    """The place of each hash in a table of 1 << bits places, that of scans by default."""
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Phrases]:
+def _parts(batches: Iterator[pa.RecordBatch], longest: int, size: int = CHUNK_BYTES) -> Iterator[Phrases]:
     for batch in batches:
         texts = batch.column("text").cast(pa.large_string())
         groups = batch.column("code").to_numpy()
-        for i, j in chunks(buffers(texts)[1]):
+        for i, j in chunks(buffers(texts)[1], size):
             yield Phrases(texts.slice(i, j - i), groups[i:j], longest)
 
 
@@ -150,24 +163,31 @@ def count_phrases(texts: DataFrame, text: str = "text", group: str = "lang", lea
     return _spelled(shards, stored(reduce(DataFrame.unionByName, found)), reached, longest)
 
 
+def spellings(batches: Iterator[pa.RecordBatch], scans: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """phrase, code, words and spelling of the phrases whose places in the table of scans are taken, most of them once.
+
+    Texts are taken in small parts, as their words are held as strings here.
+    """
+    latest = np.zeros(1 << LATEST_BITS, np.uint64)
+    latest[0] = 1  # no phrase of the first place, not even that of hash 0, counts as spelled
+    for part in _parts(batches, longest, CHUNK_BYTES // 4):
+        for n in range(longest + 1):
+            begins, _ = part.of(n, scans)
+            begins = begins[scans[place(part.hashes[n][begins])] != NOT_YET]
+            begins = begins[latest[place(part.hashes[n][begins], LATEST_BITS)] != part.hashes[n][begins]]
+            hashes, first = np.unique(part.hashes[n][begins], return_index=True)
+            begins = begins[first]
+            latest[place(hashes, LATEST_BITS)] = hashes
+            columns = [pa.array(hashes.view(np.int64)), pa.array(part.group[begins]), pa.array(np.full(len(begins), n, np.int32)), part.spelled(begins, n)]
+            yield pa.RecordBatch.from_arrays(columns, ["phrase", "code", "words", "spelling"])
+
+
 def _spelled(shards: list[DataFrame], found: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
     """The words of the phrases found, from their places in the texts."""
     table = found.sparkSession.sparkContext.broadcast(zlib.compress(reached, 1))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scans = np.frombuffer(zlib.decompress(table.value), np.uint8)
-        latest = np.zeros(1 << PLACES_BITS, np.uint64)  # the last phrase spelled at each place, so that most are spelled once a task
-        latest[0] = 1  # no phrase of the first place, not even that of hash 0, counts as spelled
-        for part in _parts(batches, longest):
-            for n in range(longest + 1):
-                begins, _ = part.of(n, scans)
-                begins = begins[scans[place(part.hashes[n][begins])] != NOT_YET]
-                begins = begins[latest[place(part.hashes[n][begins])] != part.hashes[n][begins]]
-                hashes, first = np.unique(part.hashes[n][begins], return_index=True)
-                begins = begins[first]
-                latest[place(hashes)] = hashes
-                columns = [pa.array(hashes.view(np.int64)), pa.array(part.group[begins]), pa.array(np.full(len(begins), n, np.int32)), part.spelled(begins, n)]
-                yield pa.RecordBatch.from_arrays(columns, ["phrase", "code", "words", "spelling"])
+        yield from spellings(batches, np.frombuffer(zlib.decompress(table.value), np.uint8), longest)
 
     everywhere = reduce(DataFrame.unionByName, shards)
     seen = everywhere.select("code", "text").mapInArrow(spell, "phrase long, code long, words int, spelling string")

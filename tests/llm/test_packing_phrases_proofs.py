@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -73,6 +75,19 @@ def counted(rows, least, longest):
     return {k: n for k, n in found.items() if n >= least}, words
 
 
+def test_spelling_phrases_takes_little_memory():
+    words = [f"w{i % 997}" for i in range(200_000)]
+    texts = pa.array([" ".join(words[i : i + 500]) for i in range(0, len(words), 500)])
+    batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(texts), np.int64)), texts], ["code", "text"])
+    everything = np.zeros(1 << phrases.PLACES_BITS, np.uint8)
+    tracemalloc.start()
+    spelled = {s for rows in phrases.spellings(iter([batch]), everything, 2) for s in rows["spelling"].to_pylist()}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {"", "w5", "w5 w6", "w996 w0"} <= spelled and len(spelled) == 1 + 2 * 997
+    assert peak < 100e6
+
+
 def test_collocations_equal_brute_force(spark):
     source = random.Random(5)
     words = ["New", "york", "city", "É", "a", "b", "of", "the"]
