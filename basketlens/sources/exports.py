@@ -35,6 +35,20 @@ REASON_BEFORE_CUTOFF = "before_cutoff"
 LATEST_FIRST = ("exported_at", "source_file", "sheet_row")
 
 
+#: Rows that a task sorts or groups at a time, whatever the size of the table.
+ROWS_PER_TASK = 250_000
+
+
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` of a stored table with all of a key in one task and about ``ROWS_PER_TASK`` in each.
+
+    Left to itself, Spark sizes tasks by stored bytes, and orders take many
+    times more memory than that. Counting a Parquet table reads only its footers.
+    """
+    at_once = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(at_once, rows.count() // ROWS_PER_TASK + 1), key)
+
+
 def latest_export_rows(export: DataFrame) -> DataFrame:
     """One row per ``order_id``: the row of its latest export, all columns.
 
@@ -43,7 +57,7 @@ def latest_export_rows(export: DataFrame) -> DataFrame:
     order nor on repeats.
     """
     latest = Window.partitionBy("order_id").orderBy(*[F.desc(c) for c in LATEST_FIRST])
-    return (export.repartition("order_id").withColumn("_latest", F.row_number().over(latest))
+    return (dealt(export, "order_id").withColumn("_latest", F.row_number().over(latest))
             .where(F.col("_latest") == 1).drop("_latest"))
 
 
@@ -87,6 +101,7 @@ def rejected_export_rows(export: DataFrame, cutoff: str | _dt.date = DEFAULT_CUT
 def write_clean_orders(orders: DataFrame, path: str) -> None:
     """Store the clean table partitioned by order month; a rerun replaces it."""
     (orders.withColumn("order_month", F.date_format(month_start("created_at"), "yyyy-MM"))
+     .hint("rebalance", F.col("order_month"))  # few files for each month, however many tasks clean the orders
      .write.mode("overwrite").partitionBy("order_month").parquet(path))
 
 

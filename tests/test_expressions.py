@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.bins import right_closed_band
 from basketlens.functions.dates import parse_mdy_date, utc_date, utc_hour
 from basketlens.operators import frequency
+from basketlens.sources import exports
 from basketlens.sources.exports import clean_orders, latest_export_rows
 from golden import export_frame
 
@@ -64,3 +65,11 @@ def test_export_rows_are_dealt_by_order_before_they_are_sorted(spark, capsys):
     latest_export_rows(export.unionAll(export).repartition(3)).explain()
     plan = capsys.readouterr().out
     assert "Sort" in plan and "Sort" not in plan[plan.index("hashpartitioning(order_id"):]
+
+
+def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000).select((F.col("id") % 2500).alias("order_id"), F.lit(1).alias("sheet_row"), F.lit("f").alias("source_file"),
+                                    F.lit(dt.datetime(2023, 1, 1)).alias("exported_at"))
+    tasks = [r.n for r in latest_export_rows(rows).groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(tasks) == 2500 and max(tasks) < 120
