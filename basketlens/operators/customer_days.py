@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.amounts import MONEY_TOTAL, NULLS_PROPAGATE, net_amount
+from basketlens.sources.exports import tasks_for
 
 def by_customer():
     return Window.partitionBy("user_id")
@@ -49,6 +50,17 @@ def customer_days(orders: DataFrame, nulls: str = NULLS_PROPAGATE) -> DataFrame:
     )
 
 
+def dealt_customer_days(orders: DataFrame, nulls: str = NULLS_PROPAGATE) -> DataFrame:
+    """The customer-day table of a stored order table, with all days of a customer in one task.
+
+    However large the table is, a task sums up or holds a bounded number of
+    rows. Orders are dealt by customer and day first, so that a customer with
+    a large share of them is spread over many tasks until only days are left.
+    """
+    tasks = tasks_for(orders)
+    return customer_days(orders.repartition(tasks, "user_id", "created_at"), nulls).repartition(tasks, "user_id")
+
+
 def with_history(days: DataFrame) -> DataFrame:
     """Add each customer's history to the customer-day table.
 

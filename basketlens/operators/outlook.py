@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.amounts import MONEY_TOTAL, NULLS_ZERO, net_amount
+from basketlens.functions.amounts import MONEY_TOTAL, NULLS_ZERO
+from basketlens.operators.customer_days import dealt_customer_days
 
 #: Past dates that the forecast is learned from.
 SNAPSHOTS = 3
@@ -32,16 +33,16 @@ def customers_at(orders: DataFrame, dates: list[dt.date], horizon: int) -> DataF
     """Each customer as known at each date, and what they did in the ``horizon`` days after it.
 
     Columns: ``at, user_id, orders, recency`` and ``frequency`` (the cell),
-    ``reordered, spent``. One aggregate finds the values for all dates, so a
-    customer takes one row until their orders are summed up.
+    ``reordered, spent``. One aggregate over customer-days finds the values for
+    all dates, so a customer takes one row until their orders are summed up.
     """
     values = []
     for i, at in enumerate(dates):
         after = F.datediff("created_at", F.lit(at))
         soon = (after > 0) & (after <= horizon)
-        values += [F.count_if(after <= 0).alias(f"orders_{i}"), F.max(F.when(after <= 0, after)).alias(f"last_{i}"),
-                   F.count_if(soon).alias(f"next_{i}"), F.sum(F.when(soon, net_amount(nulls=NULLS_ZERO))).alias(f"spent_{i}")]
-    per = orders.groupBy("user_id").agg(*values)
+        values += [F.sum(F.when(after <= 0, F.col("orders"))).alias(f"orders_{i}"), F.max(F.when(after <= 0, after)).alias(f"last_{i}"),
+                   F.count_if(soon).alias(f"next_{i}"), F.sum(F.when(soon, F.col("net"))).alias(f"spent_{i}")]
+    per = dealt_customer_days(orders, NULLS_ZERO).groupBy("user_id").agg(*values)
     each = per.select("user_id", F.explode(F.array(*[
         F.struct(F.lit(at).alias("at"), *[F.col(f"{c}_{i}").alias(c) for c in ("orders", "last", "next", "spent")])
         for i, at in enumerate(dates)])).alias("_known")).select("user_id", "_known.*").where(F.col("orders") > 0)

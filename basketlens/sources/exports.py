@@ -39,14 +39,18 @@ LATEST_FIRST = ("exported_at", "source_file", "sheet_row")
 ROWS_PER_TASK = 250_000
 
 
-def dealt(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` of a stored table with all of a key in one task and about ``ROWS_PER_TASK`` in each.
+def tasks_for(rows: DataFrame) -> int:
+    """Tasks that take about ``ROWS_PER_TASK`` of a stored table each, and at least as many as run at once.
 
     Left to itself, Spark sizes tasks by stored bytes, and orders take many
     times more memory than that. Counting a Parquet table reads only its footers.
     """
-    at_once = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(at_once, rows.count() // ROWS_PER_TASK + 1), key)
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+
+
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` of a stored table with all of a key in one task and about ``ROWS_PER_TASK`` in each."""
+    return rows.repartition(tasks_for(rows), key)
 
 
 def latest_export_rows(export: DataFrame) -> DataFrame:
