@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.amounts import NULLS_PROPAGATE
 from basketlens.functions.dates import month_label, month_start, whole_months
 from basketlens.operators.customer_days import (
-    customer_days, join_days_to_orders, with_history,
+    customer_days, dealt_customer_days, join_days_to_orders, with_history,
 )
 
 WEIGHT_ORDER = "order"
@@ -39,10 +39,13 @@ def cumulative_revenue(orders: DataFrame, nulls: str = NULLS_PROPAGATE) -> DataF
     return join_days_to_orders(base, days, ["cumulative_rev"])
 
 
-def _cohort_days(orders: DataFrame, nulls: str, extra: list[str] | None = None) -> DataFrame:
-    days = with_history(customer_days(orders, nulls))
-    return days.select(
-        *(extra or []), "user_id", "created_at", "orders", "cumulative_rev", "next_day",
+def _cohort_days(orders: DataFrame, nulls: str) -> DataFrame:
+    return _with_cohort(customer_days(orders, nulls))
+
+
+def _with_cohort(days: DataFrame) -> DataFrame:
+    return with_history(days).select(
+        "user_id", "created_at", "orders", "cumulative_rev", "next_day",
         month_start("first_day").alias("initial_join"),
         month_start("created_at").alias("month_year"),
     )
@@ -96,7 +99,7 @@ def cohort_lifetime_revenue_by_city(orders: DataFrame, cities: DataFrame,
 def cohort_revenue_cube(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Lifetime revenue per order month by joining cohort, delivery city and signup channel, with every subtotal.
 
-    ``accounts`` has ``user_id, city, channel``; a missing value, account or
+    ``orders`` is a stored table. ``accounts`` has ``user_id, city, channel``; a missing value, account or
     ``user_id`` reads ``unknown``. A null ``initial_join``, ``city`` or
     ``channel`` stands for all of them together. ``lifetime_revenue`` is the
     mean running revenue over the orders that have one. All three are fixed per
@@ -106,7 +109,7 @@ def cohort_revenue_cube(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     dims = ("initial_join", "city", "channel")
     valid = F.col("cumulative_rev").isNotNull()
-    months = _cohort_days(orders, NULLS_PROPAGATE).groupBy("user_id", "initial_join", "month_year").agg(
+    months = _with_cohort(dealt_customer_days(orders)).groupBy("user_id", "initial_join", "month_year").agg(
         F.sum("orders").alias("orders"), F.sum(F.when(valid, F.col("orders"))).alias("known"),
         F.sum(F.when(valid, F.col("orders") * F.col("cumulative_rev").cast("double"))).alias("revenue"))
     rows = months.join(accounts.select("user_id", "city", "channel"), "user_id", "left").fillna("unknown", ["city", "channel"])

@@ -347,7 +347,7 @@ def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime revenue by cohort, delivery city and signup channel, with every subtotal."""
     accounts_table = read_table(spark, folder, "customer_accounts").withColumn("city", normalized_city())
-    return cohorts.cohort_revenue_cube(orders_from(spark, folder), accounts_table)
+    return cohorts.cohort_revenue_cube(stored_orders(spark, folder), accounts_table)
 
 
 def segment_moves(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.bins import right_closed_band
 from basketlens.functions.dates import parse_mdy_date, utc_date, utc_hour
 from basketlens.operators import frequency
+from basketlens.operators.cohorts import cohort_revenue_cube
 from basketlens.operators.outlook import customers_at
 from basketlens.sources import exports
 from basketlens.sources.exports import clean_orders, latest_export_rows
@@ -81,9 +82,11 @@ def test_more_rows_take_more_tasks_in_every_grouping(spark, monkeypatch, capsys)
     monkeypatch.setattr(exports, "ROWS_PER_TASK", 10)
     orders = spark.createDataFrame([(i, i % 50, dt.date(2023, 1, 1 + i % 28), None, None, None) for i in range(300)],
                                    "order_id long, user_id long, created_at date, basket decimal(18,2), discount_type int, discount_cost decimal(18,2)")
+    accounts = spark.createDataFrame([], "user_id long, city string, channel string")
     by_customer, by_day = (rf"hashpartitioning\({k}, 31\)" for k in (r"user_id#\w+", r"user_id#\w+, created_at#\w+"))
     results = [
         (customers_at(orders, [dt.date(2023, 1, 9)], 30), (by_customer, by_day)),
+        (cohort_revenue_cube(orders, accounts), (by_customer, by_day)),
     ]
     for result, wanted in results:
         result.explain()
