@@ -2,9 +2,10 @@
 
 One-row aggregates (row checks, lookup checks, whole-row repeats, per-order checks)
 are unpivoted to ``check_name, n`` and unioned. The account and discount
-lookups are checked per distinct key: export rows are counted per user and
+lookups are checked per key: export rows are counted per user's day and
 per discount code first, and only those counts meet the lookups, so the
-export itself is never joined.
+export itself is never joined. Repeats and changes are looked for within tasks
+that hold all rows of an order and a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import as_date, parse_mdy_date
-from basketlens.sources.exports import DEFAULT_CUTOFF
+from basketlens.sources.exports import DEFAULT_CUTOFF, tasks_for
 
 CHECKS = ("rows", "repeated_rows", "orders", "changed_orders", "null_user", "unknown_user", "bad_date",
           "before_cutoff", "null_basket", "null_discount_cost", "negative_net", "cost_without_type",
@@ -41,10 +42,12 @@ def order_data_quality_report(export: DataFrame, discount_types: DataFrame, acco
         F.count_if(F.col("discount_cost").isNull()).alias("null_discount_cost"),
         F.count_if(net < 0).alias("negative_net"),
         F.count_if(F.col("discount_type").isNull() & (F.col("discount_cost") > 0)).alias("cost_without_type"))
-    # Lookups are checked per distinct key: rows are first counted per user and
-    # per discount code (partial aggregation), so no export row is shuffled to
-    # meet its account, and a customer holding many rows costs one row here.
-    per_user = export.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Lookups are checked per key: rows are first counted per user's day and per
+    # discount code, so a customer holding many rows costs as many here as days.
+    tasks = tasks_for(export)
+    per_day = (export.where(F.col("user_id").isNotNull()).repartition(tasks, "user_id", "created_at")
+               .groupBy("user_id", "created_at").agg(F.count(F.lit(1)).alias("_n")))
+    per_user = per_day.repartition(tasks, "user_id").groupBy("user_id").agg(F.sum("_n").alias("_n"))
     users = (per_user.join(accounts.select("user_id"), "user_id", "left_anti")
              .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("unknown_user")))
     per_type = (export.where(F.col("discount_type").isNotNull()).groupBy("discount_type")
@@ -53,9 +56,10 @@ def order_data_quality_report(export: DataFrame, discount_types: DataFrame, acco
     type_checks = types.agg(
         F.coalesce(F.sum(F.when(F.col("_active").isNull(), F.col("_n"))), F.lit(0)).alias("unknown_discount_type"),
         F.coalesce(F.sum(F.when(F.col("_active") == F.lit(False), F.col("_n"))), F.lit(0)).alias("inactive_discount_type"))
-    repeats = (export.groupBy(*export.columns).agg(F.count(F.lit(1)).alias("_c"))
+    by_order = export.repartition(tasks, "order_id")
+    repeats = (by_order.groupBy(*export.columns).agg(F.count(F.lit(1)).alias("_c"))
                .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_rows")))
-    per_order = (export.groupBy("order_id")
+    per_order = (by_order.groupBy("order_id")
                  .agg(F.count_distinct(F.struct("basket", "discount_type", "discount_cost")).alias("_v"))
                  .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_v") > 1).alias("changed_orders")))
     lookups = ("unknown_user", "unknown_discount_type", "inactive_discount_type")

@@ -10,6 +10,7 @@ from basketlens.functions.dates import parse_mdy_date, utc_date, utc_hour
 from basketlens.operators import frequency
 from basketlens.operators.cohorts import cohort_revenue_cube
 from basketlens.operators.outlook import customers_at
+from basketlens.operators.quality import order_data_quality_report
 from basketlens.sources import exports
 from basketlens.sources.exports import clean_orders, latest_export_rows
 from golden import export_frame
@@ -83,10 +84,13 @@ def test_more_rows_take_more_tasks_in_every_grouping(spark, monkeypatch, capsys)
     orders = spark.createDataFrame([(i, i % 50, dt.date(2023, 1, 1 + i % 28), None, None, None) for i in range(300)],
                                    "order_id long, user_id long, created_at date, basket decimal(18,2), discount_type int, discount_cost decimal(18,2)")
     accounts = spark.createDataFrame([], "user_id long, city string, channel string")
-    by_customer, by_day = (rf"hashpartitioning\({k}, 31\)" for k in (r"user_id#\w+", r"user_id#\w+, created_at#\w+"))
+    by_customer, by_day, by_order = (rf"hashpartitioning\({k}, 31\)" for k in (r"user_id#\w+", r"user_id#\w+, created_at#\w+", r"order_id#\w+"))
+    export = orders.withColumn("created_at", F.col("created_at").cast("string"))
+    types = spark.createDataFrame([], "discount_type int, active boolean")
     results = [
         (customers_at(orders, [dt.date(2023, 1, 9)], 30), (by_customer, by_day)),
         (cohort_revenue_cube(orders, accounts), (by_customer, by_day)),
+        (order_data_quality_report(export, types, accounts), (by_customer, by_day, by_order)),
     ]
     for result, wanted in results:
         result.explain()
