merge_export_batches: find and write an export's latest rows in the same tasks

Symptom: merging weekly exports into the stored order table shuffled every row three times.
Evidence: over 0.05 GB the query wrote 414 MB of shuffle data: 135 MB to find the latest row of an order within an export, 137 MB to gather exports into few files and 142 MB to read the current orders.
Fix: rows are dealt by range of export and order, in tasks whose number grows with the rows, so the tasks that find the latest rows also write each export in one or a few files.
Effect: at 1 GB of input CPU 665 -> 586 s, shuffle 4.45 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.75 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 436 -> 638 MB; at 6 GB of input CPU 2542 -> 2517 s, shuffle 28.13 -> 17.32 GB, spill 4.14 -> 3.55 GB, read 7.53 -> 10.49 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 616 -> 620 s, shuffle 4.41 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.75 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 638 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.sources.exports import latest_export_rows
+from basketlens.sources.exports import ROWS_PER_TASK, latest_export_rows
 
 MERGED_COLUMNS = ("order_id", "user_id", "created_at", "basket", "discount_type", "discount_cost",
                   "source_file", "exported_at")
@@ -37,19 +37,29 @@ def merged_watermark(spark: SparkSession, log_path: str) -> int | None:
     return None if log is None else log.agg(F.max("merged_through")).first()[0]
 
 
+def export_upserts(export: DataFrame, tasks: int) -> DataFrame:
+    """One row per export and ``order_id``, with the export's ``batch``.
+
+    Rows are dealt by range, which keeps an export in one task or, if it is
+    large, in a few. So the tasks that look for the latest rows can also write
+    them, in few files per export.
+    """
+    latest = Window.partitionBy(BATCH_COLUMN, "order_id").orderBy(F.desc("source_file"), F.desc("sheet_row"))
+    return (export.select(*MERGED_COLUMNS, "sheet_row", F.unix_micros("exported_at").alias(BATCH_COLUMN))
+            .repartitionByRange(tasks, BATCH_COLUMN, "order_id")
+            .withColumn("_latest", F.row_number().over(latest)).where(F.col("_latest") == 1).drop("_latest"))
+
+
 def merge_pending_batches(spark: SparkSession, export: DataFrame, table_path: str, log_path: str) -> int | None:
     """Upsert every export after the watermark; returns the new watermark, or None when nothing was pending."""
     mark = merged_watermark(spark, log_path)
     pending = export if mark is None else export.where(F.col("exported_at") > F.timestamp_micros(F.lit(mark)))
-    through = pending.agg(F.max(F.unix_micros("exported_at"))).first()[0]
+    through, rows = pending.agg(F.max(F.unix_micros("exported_at")), F.count("exported_at")).first()
     if through is None:
         return None
-    latest = Window.partitionBy("exported_at", "order_id").orderBy(F.desc("source_file"), F.desc("sheet_row"))
-    upserts = (pending.where(F.col("exported_at") <= F.timestamp_micros(F.lit(through))).repartition("exported_at", "order_id")
-               .select(*MERGED_COLUMNS, "sheet_row", F.row_number().over(latest).alias("_latest"))
-               .where(F.col("_latest") == 1).drop("_latest").withColumn(BATCH_COLUMN, F.unix_micros("exported_at")))
-    # Few files per export, however large one is: adaptive execution splits a large one.
-    (upserts.hint("rebalance", BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    known = pending.where(F.col("exported_at") <= F.timestamp_micros(F.lit(through)))
+    tasks = 2 * rows // ROWS_PER_TASK + 1  # ranges come from a sample, so some hold far more rows than others
+    (export_upserts(known, tasks).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COLUMN).parquet(table_path))
     spark.createDataFrame([(through,)], "merged_through bigint").write.mode("overwrite").parquet(f"{log_path}/through={through}")
     return through

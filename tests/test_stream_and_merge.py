@@ -96,3 +96,14 @@ def test_merge_equals_single_pass(spark, scratch, arrivals):
     # The log of the last run is lost: its exports are merged again and change nothing.
     assert merge.merge_pending_batches(spark, export, table, f"{scratch}/new-log") is not None
     assert sorted(merge.current_orders(spark, table).collect()) == sorted(tuple(r) for r in got.collect())
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_upserts_move_rows_once(spark, tasks):
+    # Invented exports that repeat orders 1 and 2 and one without an id.
+    weeks = [export_frame(spark, [(i, i, "3/1/2022", 10 * week + place, None, 0) for place, i in enumerate([1, 2, 3, None, 2, 1, None])],
+                          source_file=f"{week}.xlsx", exported_at=dt.datetime(2022, 3, week, tzinfo=dt.timezone.utc)) for week in (1, 2, 3)]
+    upserts = merge.export_upserts(weeks[0].union(weeks[1]).union(weeks[2]).union(weeks[2]), tasks)
+    assert upserts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = sorted((r.source_file, str(r.order_id), int(r.basket)) for r in upserts.collect())
+    assert got == [(f"{week}.xlsx", i, 10 * week + place) for week in (1, 2, 3) for i, place in (("1", 5), ("2", 4), ("3", 2), ("None", 6))]
